@@ -65,6 +65,11 @@ def area_pings(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circle: C
     reports in that half-open period are kept.
     """
     circle = circle or rules.area
+    return moving_reports(pings, rules, circle)
+
+
+def moving_reports(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circle: Circle | None = None) -> DataFrame:
+    """Every area rule but the circle (applied only when `circle` is given)."""
     df = with_report_time(pings)
     lat, lon = F.col("latitude"), F.col("longitude")
     cond = (
@@ -79,8 +84,9 @@ def area_pings(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circle: C
         & F.col("name").isNotNull()
         & ~contains_any("name", rules.rescue_fragments)
         & F.col("ts").isNotNull()
-        & in_circle(lat, lon, circle)
     )
+    if circle is not None:
+        cond = cond & in_circle(lat, lon, circle)
     if rules.period_start is not None:
         cond = cond & (F.col("ts") >= F.to_timestamp(F.lit(rules.period_start)))
     if rules.period_end is not None:

@@ -53,7 +53,9 @@ def with_neighbours(
     if nxt:
         aggs.append(F.min(nb).alias("_chunk_first"))
     wc = Window.partitionBy(*keys).orderBy(chunk)
-    edges = df.groupBy(*keys, chunk).agg(*aggs)
+    # Built from the windowed rows, which are already partitioned by (key, chunk):
+    # no second scan of the input and no exchange for this aggregation.
+    edges = inner.groupBy(*keys, chunk).agg(*aggs)
     edge_cols = [F.col(k) for k in keys] + [F.col(chunk)]
     if prev:
         edge_cols.append(F.lag("_chunk_last").over(wc).alias("_prev_edge"))

@@ -24,10 +24,18 @@ CHUNK = "_chunk"
 
 def with_epoch(df: DataFrame, chunk_s: int = DEFAULT_PARAMS.chunk_s) -> DataFrame:
     """Add `epoch_s` (whole seconds) and the time chunk used to split long tracks."""
-    df = df.withColumn("epoch_s", epoch_seconds("ts"))
+    if "epoch_s" not in df.columns:
+        df = df.withColumn("epoch_s", epoch_seconds("ts"))
+    if CHUNK in df.columns:
+        return df
     return df.withColumn(CHUNK, F.floor(F.col("epoch_s") / F.lit(chunk_s)).cast("bigint"))
 
 
+def keyed_by_track(df: DataFrame, scope: Sequence[str] = (), chunk_s: int = DEFAULT_PARAMS.chunk_s) -> DataFrame:
+    """Reports hash-partitioned by (scope, vessel, time chunk), the layout every track window needs."""
+    return with_epoch(df, chunk_s).repartition(*scope, "mmsi", CHUNK)
+
+
 def track_steps(
     area: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,

@@ -21,7 +21,8 @@ from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, Circle, CleaningRules
 from nearpass.operators import encounters as enc
 from nearpass.operators.filters import area_pings
 from nearpass.operators.proximity import indexed_pings, proximity_pairs
-from nearpass.operators.tracks import clean_pings, track_steps
+from nearpass.operators.tracks import clean_pings, keyed_by_track, track_steps
+from nearpass.session import materialize
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,22 @@ def stages_from_area(
     rules: CleaningRules = DEFAULT_RULES,
     params: DetectorParams = DEFAULT_PARAMS,
     scope: Sequence[str] = (),
+    materialized: bool = True,
 ) -> CollisionStages:
-    steps = track_steps(area, rules, scope, params.chunk_s)
+    """All stages from the area-filtered reports on.
+
+    With `materialized`, the area reports (partitioned by vessel and time
+    chunk) and the clean table are stored once in the shared checkpoint
+    folder; later stages read them instead of re-running the raw scan in
+    every branch of the plan.
+    """
+    keyed = keyed_by_track(area, scope, params.chunk_s)
+    if materialized:
+        keyed = materialize(keyed)
+    steps = track_steps(keyed, rules, scope, params.chunk_s)
     clean = clean_pings(steps, rules, scope)
+    if materialized:
+        clean = materialize(clean)
     return stages_from_clean(raw, area, steps, clean, params, scope)
 
 
@@ -65,9 +79,10 @@ def collision_stages(
     rules: CleaningRules = DEFAULT_RULES,
     params: DetectorParams = DEFAULT_PARAMS,
     circle: Circle | None = None,
+    materialized: bool = True,
 ) -> CollisionStages:
     """Every intermediate table of the detector over one set of raw reports."""
-    return stages_from_area(pings, area_pings(pings, rules, circle), rules, params)
+    return stages_from_area(pings, area_pings(pings, rules, circle), rules, params, materialized=materialized)
 
 
 def detect_collisions(

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES
+from nearpass.operators import areas, delivery, filters, traffic, trajectories, vessels
+from nearpass.operators import encounter_analytics as ea
 from nearpass.operators import encounters as enc
-from nearpass.operators import filters
+from nearpass.operators import track_analytics as ta
 from nearpass.operators.proximity import INDEXED_COLUMNS, PAIR_COLUMNS, proximity_pairs
 from nearpass.operators import tracks
 from nearpass.plans import detector
-from nearpass.session import read_table, use_utc
+from nearpass.session import materialize, new_run_dir, read_table, use_utc
+from nearpass.sources import positions
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,3 +140,198 @@ def incident_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.stage_counts(_stages(spark, data_dir))
+
+
+# --- incidents on the map -------------------------------------------------------------------
+
+
+def _winner_and_tracks(spark: SparkSession, data_dir: str):
+    st = _stages(spark, data_dir)
+    incidents = materialize(enc.top_incidents(st.qualified, 1))
+    return st, incidents, trajectories.incident_trajectories(st.clean, incidents, max_broadcast=1)
+
+
+def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _winner_and_tracks(spark, data_dir)[2]
+
+
+def trajectory_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, incidents, tracks = _winner_and_tracks(spark, data_dir)
+    return trajectories.trajectory_phases(tracks, incidents)
+
+
+def trajectory_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, incidents, tracks = _winner_and_tracks(spark, data_dir)
+    return trajectories.trajectory_endpoints(trajectories.trajectory_phases(tracks, incidents))
+
+
+def trajectory_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, incidents, tracks = _winner_and_tracks(spark, data_dir)
+    return trajectories.trajectory_extent(tracks, incidents)
+
+
+def web_mercator_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trajectories.web_mercator_tracks(_winner_and_tracks(spark, data_dir)[2])
+
+
+# --- encounter analytics --------------------------------------------------------------------
+
+
+def daily_top_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.daily_top_incidents(_stages(spark, data_dir).pairs)
+
+
+def encounter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.encounter_sessions(_stages(spark, data_dir).signals)
+
+
+def aligned_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _stages(spark, data_dir)
+    return ea.aligned_pair_distance(st.signals, st.indexed)
+
+
+def encounter_cell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.encounter_cell_heatmap(_stages(spark, data_dir).signals)
+
+
+def vessel_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.vessel_encounter_counts(_stages(spark, data_dir).scores)
+
+
+def convoy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.convoy_pairs(_stages(spark, data_dir).summary)
+
+
+def encounter_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.encounter_graph_components(_stages(spark, data_dir).summary)
+
+
+def collision_score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.collision_score_sensitivity(_stages(spark, data_dir).indexed)
+
+
+# --- tracks ---------------------------------------------------------------------------------
+
+
+def vessel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.vessel_daily_summary(_stages(spark, data_dir).clean)
+
+
+def voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.voyage_segments(ta.voyage_rows(_stages(spark, data_dir).clean))
+
+
+def track_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.track_polylines(ta.voyage_rows(_stages(spark, data_dir).clean))
+
+
+def course_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.course_change_events(_stages(spark, data_dir).clean)
+
+
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(filters.valid_positions(_pings(spark, data_dir)))
+
+
+def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.reception_gaps(_positions(spark, data_dir))
+
+
+def ping_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.ping_interval_stats(_positions(spark, data_dir))
+
+
+def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ta.vessel_stops(_positions(spark, data_dir))
+
+
+# --- traffic --------------------------------------------------------------------------------
+
+
+def cell_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.cell_hourly_traffic(filters.valid_positions(_pings(spark, data_dir)))
+
+
+def hot_cells_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.hot_cells_top_k(filters.valid_positions(_pings(spark, data_dir)))
+
+
+def approx_distinct_vessels_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.approx_distinct_vessels_per_cell(filters.valid_positions(_pings(spark, data_dir)))
+
+
+def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.approx_speed_quantiles(_stages(spark, data_dir).clean)
+
+
+def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.approx_hot_cells(filters.valid_positions(_pings(spark, data_dir)))
+
+
+# --- watch areas ----------------------------------------------------------------------------
+
+
+def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "watch_areas")
+
+
+def multi_area_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.multi_area_pings(_positions(spark, data_dir), _areas(spark, data_dir))
+
+
+def area_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_entry_exit(areas.area_transitions(_positions(spark, data_dir), _areas(spark, data_dir)))
+
+
+def area_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_dwell_time(areas.area_transitions(_positions(spark, data_dir), _areas(spark, data_dir)))
+
+
+def area_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.area_collisions(_pings(spark, data_dir), _areas(spark, data_dir))
+
+
+# --- vessels and deliveries -----------------------------------------------------------------
+
+
+def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vessels.vessel_name_history(_pings(spark, data_dir))
+
+
+def service_vessel_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vessels.service_vessel_exclusions(_pings(spark, data_dir))
+
+
+def invalid_mmsi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vessels.invalid_mmsi_report(_pings(spark, data_dir))
+
+
+def latest_vessel_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vessel table: all deliveries' static data merged into an (empty) stored state."""
+    pings = _pings(spark, data_dir)
+    empty = vessels.vessel_static_state(pings.limit(0))
+    return vessels.latest_vessel_static(vessels.merge_vessel_static(empty, vessels.vessel_static_state(pings)))
+
+
+def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.file_delivery_audit(_pings(spark, data_dir), read_table(spark, data_dir, "ping_files"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.late_arrival_report(_pings(spark, data_dir), read_table(spark, data_dir, "ping_files"))
+
+
+# --- ingest ---------------------------------------------------------------------------------
+
+
+def ingest_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered lines into a typed table partitioned by report day, with a quarantine."""
+    run = new_run_dir(spark, "ingest")
+    staged = positions.with_ingest_reason(positions.typed(_pings(spark, data_dir)))
+    positions.write_ingest(staged, f"{run}/accepted", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/accepted").select(*positions.INGEST_COLUMNS)
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = positions.with_ingest_reason(positions.typed(_pings(spark, data_dir)))
+    return positions.quarantined_rows(staged)

@@ -44,3 +44,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a stateful job."""
     base = shared_dir(spark)
     return os.path.join(base, "nearpass", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and continue from the stored copy.
+
+    Cuts the lineage (a lost executor re-reads the stored rows instead of
+    recomputing from raw input) and keeps the partitioning, so branches that
+    need the same rows (both sides of a self-join, a window and its chunk
+    summary) read them once instead of recomputing the scan and filters.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
