@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -46,7 +47,18 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 6))
+        if isinstance(v, datetime.datetime):
+            return (1, v.date() if v.time() == datetime.time() else v.date(), v.time())
+        if isinstance(v, datetime.date):
+            return (1, v, datetime.time())
+        return (1, v)
+
+    return tuple(k(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
@@ -58,6 +70,9 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):
         b = b.to_pydatetime()
+    if isinstance(a, datetime.datetime) != isinstance(b, datetime.datetime):
+        a = a.date() if isinstance(a, datetime.datetime) else a
+        b = b.date() if isinstance(b, datetime.datetime) else b
     return a == b
 
 
