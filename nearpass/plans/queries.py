@@ -335,3 +335,10 @@ def ingest_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = positions.with_ingest_reason(positions.typed(_pings(spark, data_dir)))
     return positions.quarantined_rows(staged)
+
+
+def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the report application over all delivered reports; returns the report lines it wrote."""
+    from nearpass.plans.report import run_collision_report
+
+    return run_collision_report(_pings(spark, data_dir), new_run_dir(spark, "collision-report")).report
