@@ -114,3 +114,94 @@ def gps_jump_rejects(steps: DataFrame) -> DataFrame:
         "mmsi", "ts", "latitude", "longitude", "time_diff_sec", "dist_to_prev_km",
         reason.alias("reason"), speed.alias("implied_speed_kn"),
     )
+
+
+_STATE_SCHEMA = "mmsi long, _chunk long, s_epoch long, s_lat double, s_lon double"
+_SEQ_COLUMNS = ["mmsi", "ts", "epoch_s", "latitude", "longitude", "sog", "cog"]
+
+
+def _sequential_pass(max_speed: float, emit_rows: bool):
+    """Per (vessel, chunk): apply the last-accepted jump rule from the given starting state."""
+    import math
+
+    import pandas as pd
+
+    def haversine(lat1, lon1, lat2, lon2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(h, 1.0)))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ts", "latitude", "longitude", "sog", "cog", "name"], kind="mergesort")
+        first = pdf.iloc[0]
+        state = None if pd.isna(first["s_epoch"]) else (int(first["s_epoch"]), first["s_lat"], first["s_lon"])
+        keep = []
+        for e, la, lo in zip(pdf["epoch_s"].to_numpy(), pdf["latitude"].to_numpy(), pdf["longitude"].to_numpy()):
+            if state is None:
+                ok = True
+            else:
+                g = int(e) - state[0]
+                ok = g > 0 and haversine(state[1], state[2], la, lo) / g <= max_speed
+            keep.append(ok)
+            if ok:
+                state = (int(e), la, lo)
+        if emit_rows:
+            return pdf.loc[keep, _SEQ_COLUMNS]
+        out = {"mmsi": [int(first["mmsi"])], "_chunk": [int(first["_chunk"])]}
+        out.update(
+            {"s_epoch": [state[0] if state else None], "s_lat": [state[1] if state else None],
+             "s_lon": [state[2] if state else None]}
+        )
+        return pd.DataFrame(out)
+
+    return run
+
+
+def remove_gps_jumps_sequential(
+    area: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    chunk_s: int = DEFAULT_PARAMS.chunk_s,
+    max_rounds: int = 1000,
+) -> DataFrame:
+    """Jump removal against the last *accepted* report, so a spike no longer rejects the report after it.
+
+    The rule is sequential, but only one value crosses a chunk edge: the last
+    accepted report. Each round runs every (vessel, chunk) in parallel from a
+    guessed starting state (first the previous chunk's last raw report, then
+    the previous chunk's computed last accepted one) until no starting state
+    changes. Chunk k is exact after k rounds at worst; in practice a track
+    re-synchronises within a few reports, so two rounds suffice.
+    """
+    from pyspark.sql import Window
+
+    from nearpass.session import materialize
+
+    keyed = materialize(keyed_by_track(area, (), chunk_s).select(*_SEQ_COLUMNS, "name", CHUNK))
+    last_raw = keyed.groupBy("mmsi", CHUNK).agg(F.max(F.struct(*TRACK_ORDER, "epoch_s")).alias("_l"))
+    wc = Window.partitionBy("mmsi").orderBy(CHUNK)
+    prev = F.lag("_l").over(wc)
+    states = materialize(
+        last_raw.select("mmsi", CHUNK, prev["epoch_s"].alias("s_epoch"), prev["latitude"].alias("s_lat"),
+                        prev["longitude"].alias("s_lon"))
+    )
+    speed = rules.max_jump_speed_km_s
+    rows_schema = "mmsi long, ts timestamp, epoch_s long, latitude double, longitude double, sog double, cog double"
+    for _ in range(max_rounds):
+        with_state = keyed.join(states, on=["mmsi", CHUNK], how="inner")
+        finals = with_state.groupBy("mmsi", CHUNK).applyInPandas(_sequential_pass(speed, False), _STATE_SCHEMA)
+        p = F.lag(F.struct("s_epoch", "s_lat", "s_lon")).over(wc)
+        proposed = finals.select(
+            "mmsi", CHUNK, p["s_epoch"].alias("s_epoch"), p["s_lat"].alias("s_lat"), p["s_lon"].alias("s_lon")
+        )
+        proposed = materialize(proposed)
+        diff = proposed.alias("n").join(states.alias("o"), on=["mmsi", CHUNK]).filter(
+            ~F.col("n.s_epoch").eqNullSafe(F.col("o.s_epoch"))
+            | ~F.col("n.s_lat").eqNullSafe(F.col("o.s_lat"))
+            | ~F.col("n.s_lon").eqNullSafe(F.col("o.s_lon"))
+        )
+        changed = diff.limit(1).count()
+        states = proposed
+        if changed == 0:
+            break
+    with_state = keyed.join(states, on=["mmsi", CHUNK], how="inner")
+    return with_state.groupBy("mmsi", CHUNK).applyInPandas(_sequential_pass(speed, True), rows_schema)

@@ -342,3 +342,7 @@ def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from nearpass.plans.report import run_collision_report
 
     return run_collision_report(_pings(spark, data_dir), new_run_dir(spark, "collision-report")).report
+
+
+def remove_gps_jumps_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.remove_gps_jumps_sequential(filters.area_pings(_pings(spark, data_dir)))
