@@ -346,3 +346,22 @@ def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_gps_jumps_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.remove_gps_jumps_sequential(filters.area_pings(_pings(spark, data_dir)))
+
+
+def lane_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from nearpass.operators.learning import lane_clusters as lanes
+
+    return lanes(materialize(ta.voyage_segments(ta.voyage_rows(_stages(spark, data_dir).clean))))
+
+
+def learned_encounter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk model trained on pairs found within a wider, 1 km radius, so there is enough to learn from."""
+    from nearpass.operators import learning
+
+    st = _stages(spark, data_dir)
+    params = DEFAULT_PARAMS.with_(candidate_radius_km=1.0)
+    pairs = proximity_pairs(st.indexed, params)
+    signals = materialize(enc.ping_pair_signals(pairs, params))
+    scores = enc.pair_scores(enc.pair_summary(signals))
+    aligned = ea.aligned_pair_distance(signals, st.indexed)
+    return learning.learned_encounter_risk(materialize(learning.encounter_risk_features(scores, aligned)))
