@@ -33,7 +33,8 @@ area AS (
   SELECT mmsi, ts, latitude, longitude, sog, cog, navigational_status, name, file_id
   FROM parsed
   WHERE ts IS NOT NULL AND mmsi IS NOT NULL
-    AND latitude IS NOT NULL AND NOT isnan(latitude) AND longitude IS NOT NULL AND NOT isnan(longitude)
+    AND latitude IS NOT NULL AND lower(CAST(latitude AS VARCHAR)) NOT LIKE '%nan%'
+    AND longitude IS NOT NULL AND lower(CAST(longitude AS VARCHAR)) NOT LIKE '%nan%'
     AND type_of_mobile = 'Class A'
     AND navigational_status IN ('Under way using engine', 'Under way sailing')
     AND cog BETWEEN 0 AND 360 AND cog <> 511
@@ -330,7 +331,8 @@ VALIDATION_REPORT = (
 flags AS (
   SELECT
     ts IS NULL AS ts_unparsed,
-    (latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude)) AS position_missing,
+    (latitude IS NULL OR lower(CAST(latitude AS VARCHAR)) LIKE '%nan%'
+      OR longitude IS NULL OR lower(CAST(longitude AS VARCHAR)) LIKE '%nan%') AS position_missing,
     mmsi IS NULL AS mmsi_missing,
     coalesce(type_of_mobile <> 'Class A', true) AS not_class_a,
     coalesce(NOT (cog BETWEEN 0 AND 360 AND cog <> 511), true) AS course_out_of_range,
@@ -339,7 +341,8 @@ flags AS (
     coalesce(NOT (mmsi BETWEEN 100000000 AND 999999999 AND mmsi NOT IN (111111111, 123456789, 999999999)), false)
       AS invalid_mmsi,
     coalesce(NOT (sog BETWEEN 1 AND 40), true) AS speed_out_of_band,
-    coalesce(NOT (latitude IS NULL OR isnan(latitude) OR longitude IS NULL OR isnan(longitude))
+    coalesce(NOT (latitude IS NULL OR lower(CAST(latitude AS VARCHAR)) LIKE '%nan%'
+      OR longitude IS NULL OR lower(CAST(longitude AS VARCHAR)) LIKE '%nan%')
       AND {_hav('latitude', 'longitude', '55.225', '14.245')} > 92.6, false) AS outside_area
   FROM parsed
 )
