@@ -157,6 +157,10 @@ def valid_positions(pings: DataFrame) -> DataFrame:
             nulls_last("longitude").alias("k_lon"),
             nulls_last("sog").alias("k_sog"),
             nulls_last("cog").alias("k_cog"),
+            # Beyond the rule's keys, the remaining fields make the choice deterministic.
+            nulls_last("type_of_mobile").alias("k_cls"),
+            nulls_last("navigational_status").alias("k_nav"),
+            nulls_last("name").alias("k_name"),
             F.col("latitude"), F.col("longitude"), F.col("sog"), F.col("cog"),
             F.col("type_of_mobile"), F.col("navigational_status"), F.col("name"),
         )

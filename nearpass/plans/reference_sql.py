@@ -363,3 +363,255 @@ FROM (
     FROM flags)
   ON COLUMNS(* EXCLUDE (total)) INTO NAME rule VALUE n)"""
 )
+
+
+# --- general position table and analytics over it -------------------------------------------
+
+_PRESENT = "{c} IS NOT NULL AND lower(CAST({c} AS VARCHAR)) NOT LIKE '%nan%'"
+
+_VALID = _PARSED + f""",
+valid AS (
+  SELECT mmsi, epoch_s, ts, latitude, longitude, sog, cog,
+    nullif(trim(type_of_mobile), '') AS type_of_mobile,
+    nullif(trim(navigational_status), '') AS navigational_status,
+    nullif(regexp_replace(regexp_replace(name, '^\\s+', ''), '[\\s@]+$', ''), '') AS name
+  FROM (
+    SELECT *, CAST(floor(epoch_ms(ts) / 1000) AS BIGINT) AS epoch_s,
+      row_number() OVER (PARTITION BY mmsi, CAST(floor(epoch_ms(ts) / 1000) AS BIGINT)
+                         ORDER BY ts, latitude, longitude, sog NULLS LAST, cog NULLS LAST,
+                           type_of_mobile NULLS LAST, navigational_status NULLS LAST, name NULLS LAST) AS rn
+    FROM parsed
+    WHERE ts IS NOT NULL AND mmsi BETWEEN 100000000 AND 999999999 AND mmsi NOT IN (111111111, 123456789, 999999999)
+      AND {_PRESENT.format(c='latitude')} AND {_PRESENT.format(c='longitude')}
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  WHERE rn = 1
+)"""
+
+VALID_POSITIONS = "WITH" + _VALID + "\nSELECT * FROM valid"
+
+CELL_HOURLY_TRAFFIC = (
+    "WITH" + _VALID
+    + """
+SELECT CAST(floor(latitude / 0.02) AS BIGINT) AS lat_cell, CAST(floor(longitude / 0.02) AS BIGINT) AS lon_cell,
+  date_trunc('hour', ts) AS hour, CAST(count(*) AS BIGINT) AS n_reports, CAST(count(DISTINCT mmsi) AS BIGINT) AS n_vessels,
+  CAST(count(*) FILTER (WHERE sog >= 1) AS BIGINT) AS n_moving
+FROM valid GROUP BY ALL"""
+)
+
+HOT_CELLS_TOP_K = (
+    "WITH" + _VALID
+    + """,
+cells AS (
+  SELECT CAST(floor(latitude / 0.02) AS BIGINT) AS lat_cell, CAST(floor(longitude / 0.02) AS BIGINT) AS lon_cell,
+    CAST(count(DISTINCT mmsi) AS BIGINT) AS n_vessels, CAST(count(*) AS BIGINT) AS n_reports
+  FROM valid GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY n_vessels DESC, n_reports DESC, lat_cell, lon_cell) AS INTEGER) AS rank,
+  lat_cell, lon_cell, n_vessels, n_reports
+FROM cells ORDER BY rank LIMIT 20"""
+)
+
+RECEPTION_GAPS = (
+    "WITH" + _VALID
+    + f""",
+g AS (
+  SELECT mmsi, lag(ts) OVER w AS gap_start, ts AS gap_end, epoch_s - lag(epoch_s) OVER w AS gap_s,
+    {_hav('lag(latitude) OVER w', 'lag(longitude) OVER w', 'latitude', 'longitude')} AS gap_km
+  FROM valid WINDOW w AS (PARTITION BY mmsi ORDER BY epoch_s)
+)
+SELECT * FROM g WHERE gap_s > 600"""
+)
+
+PING_INTERVAL_STATS = (
+    "WITH" + _VALID
+    + """,
+iv AS (
+  SELECT mmsi, epoch_s - lag(epoch_s) OVER (PARTITION BY mmsi ORDER BY epoch_s) AS iv FROM valid
+),
+ranked AS (
+  SELECT mmsi, iv, row_number() OVER (PARTITION BY mmsi ORDER BY iv) AS r, count(*) OVER (PARTITION BY mmsi) AS n
+  FROM iv WHERE iv IS NOT NULL
+)
+SELECT mmsi, CAST(max(n) + 1 AS BIGINT) AS n_reports, CAST(max(n) AS BIGINT) AS n_intervals,
+  CAST(max(iv) FILTER (WHERE r = (n + 1) // 2) AS BIGINT) AS median_s,
+  CAST(max(iv) FILTER (WHERE r = (9 * n + 9) // 10) AS BIGINT) AS p90_s,
+  CAST(max(iv) AS BIGINT) AS max_s
+FROM ranked GROUP BY mmsi"""
+)
+
+VESSEL_STOPS = (
+    "WITH" + _VALID
+    + """,
+s AS (
+  SELECT *, coalesce(sog < 0.5, false) AS still FROM valid WHERE type_of_mobile = 'Class A'
+),
+f AS (
+  SELECT *, still AND (lag(epoch_s) OVER w IS NULL OR NOT lag(still) OVER w OR epoch_s - lag(epoch_s) OVER w > 1800)
+    AS start
+  FROM s WINDOW w AS (PARTITION BY mmsi ORDER BY epoch_s)
+),
+r AS (
+  SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY mmsi ORDER BY epoch_s ROWS UNBOUNDED PRECEDING) AS run
+  FROM f WHERE still
+)
+SELECT mmsi, min(ts) AS start_ts, max(ts) AS end_ts, CAST(max(epoch_s) - min(epoch_s) AS BIGINT) AS duration_s,
+  CAST(count(*) AS BIGINT) AS n_reports, avg(latitude) AS mean_lat, avg(longitude) AS mean_lon
+FROM r GROUP BY mmsi, run HAVING max(epoch_s) - min(epoch_s) >= 1800"""
+)
+
+_AREA_ROWS = _VALID + f""",
+inperiod AS (
+  SELECT a.area_id, v.mmsi, v.epoch_s, v.ts, v.latitude, v.longitude,
+    {_hav('a.center_lat', 'a.center_lon', 'v.latitude', 'v.longitude')} AS dist_to_center_km,
+    {_hav('a.center_lat', 'a.center_lon', 'v.latitude', 'v.longitude')} <= a.radius_km AS inside
+  FROM valid v JOIN watch_areas a
+    ON v.ts >= CAST(a.valid_from AS TIMESTAMP) AND (a.valid_to IS NULL OR v.ts < CAST(a.valid_to AS TIMESTAMP))
+),
+flagged AS (
+  SELECT *, coalesce(lag(inside) OVER w, false) AS prev_inside, epoch_s - lag(epoch_s) OVER w AS gap_s
+  FROM inperiod WINDOW w AS (PARTITION BY area_id, mmsi ORDER BY epoch_s)
+)"""
+
+MULTI_AREA_PINGS = (
+    "WITH" + _AREA_ROWS
+    + "\nSELECT area_id, mmsi, epoch_s, ts, latitude, longitude, dist_to_center_km FROM inperiod WHERE inside"
+)
+
+AREA_ENTRY_EXIT = (
+    "WITH" + _AREA_ROWS
+    + """
+SELECT area_id, mmsi, epoch_s, ts, CASE WHEN inside THEN 'enter' ELSE 'exit' END AS event
+FROM flagged WHERE inside <> prev_inside"""
+)
+
+AREA_DWELL_TIME = (
+    "WITH" + _AREA_ROWS
+    + """
+SELECT area_id, mmsi, CAST(count(*) FILTER (WHERE NOT prev_inside) AS BIGINT) AS n_visits,
+  CAST(coalesce(sum(gap_s) FILTER (WHERE prev_inside AND gap_s <= 1800), 0) AS BIGINT) AS dwell_s,
+  min(ts) AS first_inside, max(ts) AS last_inside
+FROM flagged WHERE inside GROUP BY area_id, mmsi"""
+)
+
+VESSEL_DAILY_SUMMARY = (
+    "WITH" + _CLEAN
+    + f""",
+d AS (
+  SELECT *, CAST(ts AS DATE) AS day,
+    CASE WHEN lag(latitude) OVER w IS NOT NULL
+      THEN {_hav('lag(latitude) OVER w', 'lag(longitude) OVER w', 'latitude', 'longitude')} END AS step
+  FROM clean WINDOW w AS (PARTITION BY mmsi, CAST(ts AS DATE) ORDER BY ts)
+)
+SELECT mmsi, day, CAST(count(*) AS BIGINT) AS n_pings, min(ts) AS first_ts, max(ts) AS last_ts,
+  coalesce(sum(step), 0.0) AS track_km, max(sog) AS max_sog, avg(sog) AS mean_sog
+FROM d GROUP BY mmsi, day"""
+)
+
+VOYAGE_SEGMENTS = (
+    "WITH" + _CLEAN
+    + f""",
+s AS (
+  SELECT *, lag(epoch_s) OVER w IS NULL OR epoch_s - lag(epoch_s) OVER w > 1800 AS start,
+    {_hav('lag(latitude) OVER w', 'lag(longitude) OVER w', 'latitude', 'longitude')} AS step
+  FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY ts)
+),
+v AS (
+  SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY mmsi ORDER BY ts ROWS UNBOUNDED PRECEDING) AS voyage_no FROM s
+)
+SELECT mmsi, CAST(voyage_no AS INTEGER) AS voyage_no, min(ts) AS start_ts, max(ts) AS end_ts,
+  CAST(count(*) AS BIGINT) AS n_pings, coalesce(sum(step) FILTER (WHERE NOT start), 0.0) AS track_km,
+  arg_min(latitude, ts) AS start_lat, arg_min(longitude, ts) AS start_lon,
+  arg_max(latitude, ts) AS end_lat, arg_max(longitude, ts) AS end_lon
+FROM v GROUP BY mmsi, voyage_no"""
+)
+
+COURSE_CHANGE_EVENTS = (
+    "WITH" + _CLEAN
+    + """,
+c AS (
+  SELECT mmsi, ts, lag(cog) OVER w AS prev_cog, cog, epoch_s - lag(epoch_s) OVER w AS gap
+  FROM clean WINDOW w AS (PARTITION BY mmsi ORDER BY ts)
+)
+SELECT mmsi, ts, prev_cog, cog,
+  least(abs(prev_cog - cog) % 360, 360 - abs(prev_cog - cog) % 360) AS turn_deg
+FROM c
+WHERE prev_cog BETWEEN 0 AND 359.9 AND cog BETWEEN 0 AND 359.9 AND gap <= 120
+  AND least(abs(prev_cog - cog) % 360, 360 - abs(prev_cog - cog) % 360) > 45"""
+)
+
+ENCOUNTER_SESSIONS = (
+    "WITH" + _signals("")
+    + """,
+st AS (
+  SELECT *, CASE WHEN lag(epoch_a) OVER w IS NULL OR epoch_a - lag(epoch_a) OVER w > 600 THEN 1 ELSE 0 END AS st
+  FROM signals WINDOW w AS (PARTITION BY mmsi_a, mmsi_b ORDER BY epoch_a)
+),
+ss AS (
+  SELECT *, sum(st) OVER (PARTITION BY mmsi_a, mmsi_b ORDER BY epoch_a ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM st
+)
+SELECT mmsi_a, mmsi_b, CAST(session_no AS INTEGER) AS session_no, min(ts_a) AS start_ts, max(ts_a) AS end_ts,
+  CAST(count(*) AS BIGINT) AS n_points, min(dist_km) AS min_dist, CAST(count(*) FILTER (WHERE cpa_valid) AS BIGINT)
+  AS n_cpa_valid
+FROM ss GROUP BY mmsi_a, mmsi_b, session_no"""
+)
+
+INCIDENT_TRAJECTORIES = (
+    "WITH" + _signals("")
+    + """,
+winner AS (""" + _INCIDENT_SELECT + """)
+SELECT w.rank, c.mmsi, c.ts, c.latitude, c.longitude, c.sog, c.cog, c.name
+FROM clean c JOIN winner w ON c.mmsi IN (w.mmsi1, w.mmsi2)
+  AND c.epoch_s BETWEEN CAST(floor(epoch_ms(w.collision_time) / 1000) AS BIGINT) - 600
+                    AND CAST(floor(epoch_ms(w.collision_time) / 1000) AS BIGINT) + 600
+WHERE w.rank = 1"""
+)
+
+FILE_DELIVERY_AUDIT = (
+    "WITH" + _PARSED
+    + """,
+per_file AS (
+  SELECT f.file_id, count(p.file_id) AS n_rows, count(p.file_id) FILTER (WHERE p.ts IS NULL) AS n_unparsed,
+    count(*) FILTER (WHERE CAST(p.ts AS DATE) < f.file_day) AS n_late,
+    count(*) FILTER (WHERE CAST(p.ts AS DATE) > f.file_day) AS n_early, min(p.ts) AS first_ts, max(p.ts) AS last_ts
+  FROM ping_files f LEFT JOIN parsed p ON p.file_id = f.file_id GROUP BY f.file_id
+)
+SELECT f.file_id, f.file_name, f.file_day, f.delivered_at, CAST(n_rows AS BIGINT) AS n_rows,
+  CAST(n_unparsed AS BIGINT) AS n_unparsed, CAST(n_late AS BIGINT) AS n_late, CAST(n_early AS BIGINT) AS n_early,
+  first_ts, last_ts,
+  (epoch_us(f.delivered_at) - epoch_us(CAST(f.file_day + INTERVAL 1 DAY AS TIMESTAMP))) / 3600000000.0 AS delay_hours,
+  CAST(row_number() OVER (ORDER BY f.delivered_at, f.file_id) AS INTEGER) AS arrival_rank
+FROM ping_files f JOIN per_file USING (file_id)"""
+)
+
+LATE_ARRIVAL_REPORT = (
+    "WITH" + _PARSED
+    + """,
+c AS (
+  SELECT CAST(p.ts AS DATE) AS report_day, CAST(f.file_day - CAST(p.ts AS DATE) AS INTEGER) AS lateness_days,
+    CAST(count(*) AS BIGINT) AS n_rows
+  FROM parsed p JOIN ping_files f USING (file_id) WHERE p.ts IS NOT NULL GROUP BY ALL
+)
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY report_day) AS share FROM c"""
+)
+
+VESSEL_NAME_HISTORY = (
+    "WITH" + _PARSED
+    + """,
+n AS (
+  SELECT mmsi, ts, nullif(upper(regexp_replace(regexp_replace(regexp_replace(name, '^\\s+', ''), '[\\s@]+$', ''),
+    '\\s+', ' ', 'g')), '') AS name_clean
+  FROM parsed
+  WHERE ts IS NOT NULL AND mmsi BETWEEN 100000000 AND 999999999 AND mmsi NOT IN (111111111, 123456789, 999999999)
+)
+SELECT mmsi, name_clean, min(ts) AS first_seen, max(ts) AS last_seen, CAST(count(*) AS BIGINT) AS n_rows
+FROM n WHERE name_clean IS NOT NULL GROUP BY mmsi, name_clean"""
+)
+
+INGEST_QUARANTINE = (
+    "WITH" + _PARSED
+    + """
+SELECT CASE WHEN ts IS NULL THEN 'unparsed_timestamp' ELSE 'missing_mmsi' END AS reason,
+  "timestamp" AS raw_timestamp, mmsi, latitude, longitude, file_id
+FROM parsed WHERE ts IS NULL OR mmsi IS NULL"""
+)

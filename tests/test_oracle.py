@@ -15,7 +15,28 @@ ALL = [
     "incident_records", "detect_collisions", "detect_collisions_same_cell", "stage_counts", "validation_report",
     "daily_top_incidents",
 ]
-DIRTY = ["clean_pings", "validation_report", "pair_scores", "detect_collisions"]
+ANALYTICS = [
+    "valid_positions",
+    "cell_hourly_traffic",
+    "hot_cells_top_k",
+    "reception_gaps",
+    "ping_interval_stats",
+    "vessel_stops",
+    "multi_area_pings",
+    "area_entry_exit",
+    "area_dwell_time",
+    "vessel_daily_summary",
+    "voyage_segments",
+    "course_change_events",
+    "encounter_sessions",
+    "incident_trajectories",
+    "file_delivery_audit",
+    "late_arrival_report",
+    "vessel_name_history",
+    "ingest_quarantine",
+]
+DIRTY = ["clean_pings", "validation_report", "pair_scores", "detect_collisions", "valid_positions", "vessel_stops",
+         "area_entry_exit", "file_delivery_audit"]
 
 
 @pytest.mark.parametrize("name", ALL)
@@ -23,6 +44,11 @@ def test_small_tables(spark, sf0001, name):
     assert_same(getattr(q, name)(spark, sf0001), duck(sf0001, getattr(sql, name.upper())))
 
 
+@pytest.mark.parametrize("name", ANALYTICS)
+def test_analytics(spark, sf0001, name):
+    assert_same(getattr(q, name)(spark, sf0001), duck(sf0001, getattr(sql, name.upper())))
+
+
 @pytest.mark.parametrize("name", DIRTY)
 def test_dirty_tables(spark, odd, name):
     assert_same(getattr(q, name)(spark, odd), duck(odd, getattr(sql, name.upper())))
