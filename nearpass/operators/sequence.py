@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearpass.session import shared_dir
+from nearpass.session import materialize
 
 
 def with_neighbours(
@@ -109,12 +109,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
     partition, a bound set by configuration, so broadcasting it is safe.
     """
     order = list(order)
-    shared_dir(df.sparkSession)
+    # Stored first: range partitioning samples its input, which would otherwise run the
+    # whole upstream plan twice.
+    df = materialize(df)
     parted = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*order)
     # Materialise the partition numbers once: both the rows and the per-partition
     # counts must see the same partitioning, which recomputation need not give.
-    numbered = parted.withColumn("_pos", F.row_number().over(w)).checkpoint()
+    numbered = materialize(parted.withColumn("_pos", F.row_number().over(w)))
     counts = numbered.groupBy("_part").agg(F.max("_pos").alias("_n"))
     wo = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))

@@ -12,7 +12,7 @@ group (per watch area, say) in the same job.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +25,63 @@ from nearpass.operators.tracks import clean_pings, keyed_by_track, track_steps
 from nearpass.session import materialize
 
 
-@dataclass(frozen=True)
 class CollisionStages:
-    raw: DataFrame
-    area: DataFrame
-    steps: DataFrame
-    clean: DataFrame
-    indexed: DataFrame
-    pairs: DataFrame
-    signals: DataFrame
-    summary: DataFrame
-    scores: DataFrame
-    qualified: DataFrame
+    """Every intermediate table of the detector, each built on first use.
+
+    With `materialized`, the area reports (partitioned by vessel and time
+    chunk), the clean table and the matched pairs are stored once in the
+    shared checkpoint folder when first needed; later stages read them instead
+    of re-running the raw scan in every branch of the plan.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        area: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+        params: DetectorParams = DEFAULT_PARAMS,
+        scope: Sequence[str] = (),
+        materialized: bool = True,
+    ):
+        self.raw, self.area, self.rules, self.params = raw, area, rules, params
+        self.scope, self.materialized = tuple(scope), materialized
+
+    def _store(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialized else df
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        keyed = self._store(keyed_by_track(self.area, self.scope, self.params.chunk_s))
+        return track_steps(keyed, self.rules, self.scope, self.params.chunk_s)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self._store(clean_pings(self.steps, self.rules, self.scope))
+
+    @cached_property
+    def indexed(self) -> DataFrame:
+        return indexed_pings(self.clean, self.params, self.scope)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return proximity_pairs(self.indexed, self.params, self.scope)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        # Summary, scores, gates, counts and diagnostics all read the matched pairs.
+        return self._store(enc.ping_pair_signals(self.pairs, self.params, self.scope))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return enc.pair_summary(self.signals, self.scope)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return enc.pair_scores(self.summary)
+
+    @cached_property
+    def qualified(self) -> DataFrame:
+        return enc.qualified_pairs(self.scores, self.params)
 
 
 def stages_from_area(
@@ -47,31 +92,8 @@ def stages_from_area(
     scope: Sequence[str] = (),
     materialized: bool = True,
 ) -> CollisionStages:
-    """All stages from the area-filtered reports on.
-
-    With `materialized`, the area reports (partitioned by vessel and time
-    chunk) and the clean table are stored once in the shared checkpoint
-    folder; later stages read them instead of re-running the raw scan in
-    every branch of the plan.
-    """
-    keyed = keyed_by_track(area, scope, params.chunk_s)
-    if materialized:
-        keyed = materialize(keyed)
-    steps = track_steps(keyed, rules, scope, params.chunk_s)
-    clean = clean_pings(steps, rules, scope)
-    if materialized:
-        clean = materialize(clean)
-    return stages_from_clean(raw, area, steps, clean, params, scope)
-
-
-def stages_from_clean(raw, area, steps, clean, params: DetectorParams = DEFAULT_PARAMS, scope: Sequence[str] = ()):
-    indexed = indexed_pings(clean, params, scope)
-    pairs = proximity_pairs(indexed, params, scope)
-    signals = enc.ping_pair_signals(pairs, params, scope)
-    summary = enc.pair_summary(signals, scope)
-    scores = enc.pair_scores(summary)
-    qualified = enc.qualified_pairs(scores, params)
-    return CollisionStages(raw, area, steps, clean, indexed, pairs, signals, summary, scores, qualified)
+    """All stages from the area-filtered reports on."""
+    return CollisionStages(raw, area, rules, params, scope, materialized)
 
 
 def collision_stages(
