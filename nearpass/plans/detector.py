@@ -68,8 +68,11 @@ class CollisionStages:
 
     @cached_property
     def signals(self) -> DataFrame:
-        # Summary, scores, gates, counts and diagnostics all read the matched pairs.
-        return self._store(enc.ping_pair_signals(self.pairs, self.params, self.scope))
+        # Stored matched pairs (partitioned by pair and chunk) feed both branches of the
+        # pair windows and every later stage without re-running the proximity join.
+        matched = enc.match_pairs(self.pairs, self.scope, self.params.chunk_s)
+        matched = self._store(enc.add_cpa(matched, self.params))
+        return enc.add_motion_signals(matched, self.scope)
 
     @cached_property
     def summary(self) -> DataFrame:
