@@ -309,7 +309,7 @@ def invalid_mmsi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_vessel_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessel table: all deliveries' static data merged into an (empty) stored state."""
     pings = _pings(spark, data_dir)
-    empty = vessels.vessel_static_state(pings.limit(0))
+    empty = vessels.vessel_static_state(pings.filter(F.lit(False)))
     return vessels.latest_vessel_static(vessels.merge_vessel_static(empty, vessels.vessel_static_state(pings)))
 
 
