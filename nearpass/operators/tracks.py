@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, KNOT_KM_S, CleaningRules, DetectorParams
+from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, KNOT_KM_S, CleaningRules
 from nearpass.functions.geo import haversine_km
 from nearpass.functions.timeparse import epoch_seconds
 from nearpass.operators.sequence import with_neighbours
