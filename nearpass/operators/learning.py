@@ -18,21 +18,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearpass.config import DEFAULT_RULES
 from nearpass.functions.geo import haversine_km
 
 
 def lane_clusters(
-    segments: DataFrame, k: int = 8, min_pings: int = 5, min_track_km: float = 1.0, seed: int = 7
+    segments: DataFrame,
+    k: int = 8,
+    min_pings: int = 5,
+    min_track_km: float = 1.0,
+    seed: int = 7,
+    ref_lat: float = DEFAULT_RULES.area.center_lat,
 ) -> DataFrame:
     """Cluster voyages by (start, end) position into k lanes and assign each voyage to its lane.
 
-    Longitudes are scaled by the cosine of the latitude so distances in the
-    feature space are roughly isotropic. Returns one row per clustered voyage
+    Longitudes are scaled by the cosine of `ref_lat` (the study area's
+    latitude) so distances in the feature space are roughly isotropic. Returns one row per clustered voyage
     with the lane's centroid endpoints, the voyage's distance to them and the
     lane size.
     """
     moving = segments.filter((F.col("n_pings") >= min_pings) & (F.col("track_km") >= min_track_km))
-    cos_lat = math.cos(math.radians(55.0))
+    cos_lat = math.cos(math.radians(ref_lat))
     feats = moving.select(
         "mmsi", "voyage_no", "start_lat", "start_lon", "end_lat", "end_lon",
         F.col("start_lat").alias("f1"), (F.col("start_lon") * cos_lat).alias("f2"),
