@@ -1,4 +1,4 @@
-"""Properties of the scale-oriented operators, checked against plain reference computations."""
+"""Properties of the scale-oriented operators, checked against plain direct computations."""
 
 from __future__ import annotations
 
