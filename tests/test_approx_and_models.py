@@ -99,3 +99,18 @@ def test_report_stops_on_empty_input(spark, sf0001):
     empty = read_table(spark, sf0001, "pings").limit(0)
     with pytest.raises(EmptyStageError):
         run_collision_report(empty, os.path.join(tempfile.mkdtemp(prefix="nearpass-report-"), "out"))
+
+
+def test_risk_model_held_out_accuracy(spark):
+    from tests.conftest import data_root
+
+    rows = q.learned_encounter_risk(spark, os.path.join(data_root(), "sf0.1")).collect()
+    test = [r for r in rows if r["held_out"]]
+    pos = [r["risk"] for r in test if r["label"] == 1.0]
+    neg = [r["risk"] for r in test if r["label"] == 0.0]
+    assert pos and neg, "the held-out pairs need both outcomes"
+    accuracy = sum((r["risk"] >= 0.5) == (r["label"] == 1.0) for r in test) / len(test)
+    majority = max(len(pos), len(neg)) / len(test)
+    auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert accuracy >= majority
+    assert auc >= 0.7
