@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from nearpass.llm.common import stored, text_bytes
 
@@ -29,7 +30,8 @@ NO_ID = -(1 << 63)
 #: Remembered words per Python worker.
 REMEMBERED = 400_000
 
-PLAIN = re.compile(r"([a-z]+)([^a-z].*)?", re.DOTALL)
+#: Lower-case Latin letters, then nothing or an ASCII mark or digit and whatever follows.
+PLAIN = re.compile(r"([a-z\xdf-\xf6\xf8-\xff]+)([!-@\[-`{-~].*)?", re.DOTALL)
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -90,35 +92,37 @@ class Segment:
 class WordEncoder(dict):
     """Ids of blank-separated words as packed 32-bit integers, encoded once and remembered.
 
-    For tokenizers that lower-case, drop blanks and never join letters with what
-    surrounds them: a text's ids are then those of its words in turn, and a
-    word's those of its leading letters and its rest.
+    For byte-level tokenizers that lower-case, drop blanks and never join letters
+    with what surrounds them: a text's ids are then those of its words in turn,
+    and a word's those of its leading letters and its rest. Once full, the memory keeps
+    its words, since frequent ones come early.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self.special = [t.content.lower() for t in tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {}
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.as_bytes = {ord(c): to_bytes(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        plain = PLAIN.fullmatch(word.lower()) if word.isascii() else None
-        if plain and not any(s in plain[0] for s in self.special):
-            ids = self._letters(plain[1]) + (self[plain[2]] if plain[2] else b"")
+        plain = PLAIN.fullmatch(word.lower())
+        if plain:
+            letters, rest = plain.groups()
+            ids = self.parts.get(letters) or self._letters(letters)
+            if rest:
+                ids += self[word[len(letters) :]]
         else:
             ids = self._pack(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        self[word] = ids
+        if len(self) < REMEMBERED:
+            self[word] = ids
         return ids
 
     def _letters(self, letters: str) -> bytes:
-        """Lower-case ASCII letters, which normalisation and splitting leave as they are."""
-        ids = self.parts.get(letters)
-        if ids is None:
-            if len(self.parts) >= REMEMBERED:
-                self.parts.clear()
-            ids = self.parts[letters] = self._pack([t.id for t in self.tokenizer.model.tokenize(letters)])
+        """Lower-case letters, which normalisation and splitting leave as they are."""
+        ids = self._pack([t.id for t in self.tokenizer.model.tokenize(letters.translate(self.as_bytes))])
+        if len(self.parts) < REMEMBERED:
+            self.parts[letters] = ids
         return ids
 
     @staticmethod
