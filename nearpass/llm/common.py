@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from nearpass.session import new_run_dir, read_table
 
-__all__ = ["Scratch", "batches_by_size", "join_null_safe", "read_table", "stored", "text_bytes"]
+__all__ = ["Scratch", "batches_by_size", "join_null_safe", "read_table", "stored", "text_bytes", "thousands"]
 
 #: Bytes of text turned into arrays at once; a longer document forms a batch of its own.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -41,8 +41,12 @@ class Scratch:
     def drop_before_last(self) -> None:
         """Delete the version before the last one, which this object wrote itself."""
         if self.version > 1:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(self.version - 1))
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.drop(self.version - 1)
+
+    def drop(self, version: int) -> None:
+        """Delete a version that nothing reads any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(version))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def _path(self, version: int) -> str:
         return f"{self.base}/{version}"
@@ -63,6 +67,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.to_pylist()]
 
 
+def thousands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most a thousand, so that few texts are copied at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            yield batch.slice(first, 1000)
+
+
 def batches_by_size(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Consecutive [first, last) ranges of texts of about BATCH_BYTES each."""
     first, size = 0, 0

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
-from bisect import bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.common import BATCH_BYTES, batches_by_size, stored, text_bytes
+from nearpass.llm.common import BATCH_BYTES, Scratch, batches_by_size, stored, text_bytes, thousands
 
 #: Bytes of a gram; the smallest gram of a passage is its anchor.
-GRAM = 32
+GRAM = 40
 #: Slots of the filters of repeated stretches: 16 MB of bits each, whatever the corpus size.
 FILTER_BITS = 27
+#: Stretches whose suffixes form one sorted run, and stretches per range of the merge.
+STRETCHES_PER_RUN = 2_000
+STRETCHES_PER_RANGE = 10_000
 #: Stands for a missing doc_id, which counts as an id before all others.
 NO_ID = -(1 << 63)
 
@@ -97,21 +101,25 @@ def _scan(texts: list[bytes], span: int) -> Iterator[tuple[np.ndarray, np.ndarra
         yield data, text, starts - (np.cumsum(lengths) - lengths)[piece] + offset, starts, counts, anchor, body
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return (_mix(keys.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slots(*keys: np.ndarray) -> np.ndarray:
+    """Filter slot of every row of the key columns."""
+    total = np.zeros(len(keys[0]), dtype=np.uint64)
+    for key in keys:
+        total = _mix(total * _BASE + key.astype(np.int64, copy=False).view(np.uint64))
+    return (total >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = _slots(keys)
+def _passes(bits: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    slot = _slots(*keys)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
 def _filter_of(keys: DataFrame) -> Broadcast:
-    """Broadcast bit map of the slots that the one column of `keys` falls into."""
+    """Broadcast bit map of the slots that the rows of `keys` fall into."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_slots(batch.column(0).to_numpy(zero_copy_only=False)))], names=["slot"])
+            yield pa.RecordBatch.from_arrays([pa.array(_slots(*[c.to_numpy(zero_copy_only=False) for c in batch.columns]))], names=["slot"])
 
     bit = F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << 15) - 1)))
     maps = keys.mapInArrow(slots, "slot long").groupBy(F.shiftright("slot", 15).alias("part")).agg(bit.alias("bits"))
@@ -125,26 +133,52 @@ def all_anchors(docs: DataFrame, span: int) -> DataFrame:
     """The anchor of every stretch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thousands(batches):
             for *_, anchor, _ in _scan(text_bytes(batch.column(0)), span):
                 yield pa.RecordBatch.from_arrays([pa.array(anchor)], names=["anchor"])
 
     return docs.select("text").mapInArrow(scan, "anchor long")
 
 
-def chosen_stretches(docs: DataFrame, span: int, wanted: Broadcast, key: str, with_bytes: bool) -> DataFrame:
-    """(anchor, body, doc_id, start, windows, bytes) of the stretches whose `key`, anchor or body, may be wanted."""
+def suspect_stretches(docs: DataFrame, span: int, anchors: Broadcast) -> DataFrame:
+    """(anchor, body, doc_id, start, windows) of the stretches whose anchor may be in the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in thousands(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for data, text, start, at, count, anchor, body in _scan(text_bytes(batch.column(1)), span):
-                keep = np.flatnonzero(_passes(wanted.value, anchor if key == "anchor" else body))
-                content = [data[a : a + n + span - 1].tobytes() for a, n in zip(at[keep], count[keep], strict=True)] if with_bytes else [None] * len(keep)
+            for _, text, start, _, count, anchor, body in _scan(text_bytes(batch.column(1)), span):
+                keep = _passes(anchors.value, anchor)
                 columns = [pa.array(x[keep]) for x in (anchor, body, ids[text], start, count)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["anchor", "body", "doc_id", "start", "windows", "bytes"])
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "body", "doc_id", "start", "windows"])
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "anchor long, body long, doc_id long, start long, windows long")
+
+
+def stretch_bytes(docs: DataFrame, span: int, places: Broadcast) -> DataFrame:
+    """(body, doc_id, start, bytes) of the stretches for which these three may be in the filter."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in thousands(batches):
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for data, text, start, at, count, _, body in _scan(text_bytes(batch.column(1)), span):
+                keep = np.flatnonzero(_passes(places.value, body, ids[text], start))
+                content = [data[a : a + n + span - 1].tobytes() for a, n in zip(at[keep], count[keep], strict=True)]
+                columns = [pa.array(x[keep]) for x in (body, ids[text], start)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["body", "doc_id", "start", "bytes"])
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "body long, doc_id long, start long, bytes binary")
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "anchor long, body long, doc_id long, start long, windows long, bytes binary")
+
+def window_hashes(content: list[bytes], span: int) -> np.ndarray:
+    """Hashes of all windows of the given stretches, in order."""
+    data = np.frombuffer(b"".join(content), np.uint8)
+    up, down = Powers.upto(len(data) + 1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)))
+    lengths = np.array([len(c) for c in content])
+    counts = lengths - span + 1
+    first = np.cumsum(lengths) - lengths
+    at = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    return _mix((sums[at + span] - sums[at]) * down[at]).view(np.int64)
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -155,20 +189,41 @@ def common_prefix(a: bytes, b: bytes, known: int) -> int:
     return len(a) - ((int.from_bytes(x) ^ int.from_bytes(y)).bit_length() + 7) // 8
 
 
-Suffix = tuple[bytes, int, int]
+@dataclass
+class Run:
+    """Sorted suffixes, each reduced to what its predecessor does not share."""
 
+    shared: np.ndarray
+    rest: bytes
+    doc_id: list[int]
+    start: list[int]
 
-def front_code(run: list[Suffix]) -> list[dict]:
-    """A sorted run in which each suffix keeps only what its predecessor does not share."""
-    out, last = [], b""
-    for text, doc_id, start in run:
-        shared = common_prefix(text, last, 0) if last else 0
-        out.append({"shared": shared, "rest": text[shared:], "doc_id": doc_id, "start": start})
-        last = text
-    return out
+
+def sorted_windows(content: list[bytes], doc_id: np.ndarray, start: np.ndarray, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of the given stretches that pass the filter, as rows of bytes with doc_id and start, in order."""
+    keep = _passes(wanted, window_hashes(content, span))
+    windows = np.concatenate([sliding_window_view(np.frombuffer(c, np.uint8), span) for c in content])[keep]
+    counts = np.array([len(c) - span + 1 for c in content])
+    starts = np.repeat(start - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    starts, doc_ids = starts[keep], np.repeat(doc_id, counts)[keep]
+    order = np.lexsort((starts, doc_ids, windows.view(f"S{span}").ravel()))
+    return windows[order], doc_ids[order], starts[order]
+
+
+def shared_prefixes(windows: np.ndarray) -> np.ndarray:
+    """Length of the prefix that each row shares with the row before; the first shares none."""
+    differ = windows[1:] != windows[:-1]
+    lengths = np.where(differ.any(axis=1), differ.argmax(axis=1), windows.shape[1])
+    return np.concatenate(([0], lengths)).astype(np.int32)[: len(windows)]
+
+
+def front_code(windows: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> Run:
+    shared = shared_prefixes(windows)
+    rest = windows[np.arange(windows.shape[1]) >= shared[:, None]].tobytes()
+    return Run(shared, rest, doc_id.tolist(), start.tolist())
 
 
-def merge_suffixes(runs: list[list[dict]]) -> Iterator[tuple[int, int, int]]:
+def merge_suffixes(runs: list[Run], span: int) -> Iterator[tuple[int, int, int]]:
     """Merge front-coded runs; yields (prefix shared with the predecessor, doc_id, start) in sorted order.
 
     A loser tree whose players know how much they share with the last winner: the
@@ -176,18 +231,20 @@ def merge_suffixes(runs: list[list[dict]]) -> Iterator[tuple[int, int, int]]:
     the shared length on. Equal suffixes follow each other by doc_id and start.
     """
     k = len(runs)
-    texts, places = [b""] * k, [0] * k
+    texts, places, offsets = [b""] * k, [0] * k, [0] * k
+    lengths = [run.shared.tolist() for run in runs]
     shared = [0] * k
     losers = [-1] * k
 
     def advance(run: int) -> None:
         """Decode a run's next suffix; its predecessor was the last winner."""
-        if places[run] == len(runs[run]):
+        if places[run] == len(lengths[run]):
             shared[run] = -1
             return
-        item = runs[run][places[run]]
-        texts[run] = texts[run][: item["shared"]] + item["rest"]
-        shared[run] = item["shared"]
+        shared[run] = known = lengths[run][places[run]]
+        end = offsets[run] + span - known
+        texts[run] = texts[run][:known] + runs[run].rest[offsets[run] : end]
+        offsets[run] = end
 
     def play(a: int, b: int) -> tuple[int, int]:
         """Winner and loser; the loser then knows what it shares with the winner."""
@@ -196,9 +253,9 @@ def merge_suffixes(runs: list[list[dict]]) -> Iterator[tuple[int, int, int]]:
         if shared[a] < 0:
             return a, b
         common = common_prefix(texts[a], texts[b], shared[a])
-        if common == len(texts[a]):
-            x, y = runs[a][places[a]], runs[b][places[b]]
-            a, b = (a, b) if (x["doc_id"], x["start"]) <= (y["doc_id"], y["start"]) else (b, a)
+        if common == span:
+            x, y = ((runs[r].doc_id[places[r]], runs[r].start[places[r]]) for r in (a, b))
+            a, b = (a, b) if x <= y else (b, a)
         elif texts[a][common] > texts[b][common]:
             a, b = b, a
         shared[b] = common
@@ -219,50 +276,64 @@ def merge_suffixes(runs: list[list[dict]]) -> Iterator[tuple[int, int, int]]:
         advance(run)
         winner = max(winner, replay(run))
     while k and shared[winner] >= 0:
-        item = runs[winner][places[winner]]
-        yield shared[winner], item["doc_id"], item["start"]
+        yield shared[winner], runs[winner].doc_id[places[winner]], runs[winner].start[places[winner]]
         places[winner] += 1
         advance(winner)
         winner = replay(winner)
 
 
-ITEMS = "array<struct<shared: int, rest: binary, doc_id: long, start: long>>"
-
-
 def repeated_windows(contested: DataFrame, span: int) -> DataFrame:
     """(doc_id, start) of every window of the given stretches that has an equal before it.
 
-    Each task sorts the suffixes of its stretches, settles equals among
+    Windows whose hash is unique cannot have one and are left out first. Each task sorts the suffixes of its stretches, settles equals among
     themselves, and sends the first of each, front-coded, to the task that
     merges its key range. So however often a passage occurs, a merge
     gets it once per run.
     """
-    # bounds of the ranges: a sample of the stretches, whose number follows the data
-    ranges = contested.count() // 20_000 + 1
+    # bounds of the ranges: a sample of the stretches, whose size follows the number of ranges
+    ranges = contested.count() // STRETCHES_PER_RANGE + 1
     sample = contested.select("bytes").orderBy(F.xxhash64("body")).limit(20 * ranges if ranges > 1 else 0).collect()
-    bounds = sorted(bytes(r.bytes[:span]) for r in sample)[20::20]
-    kept = pa.list_(pa.struct([("shared", pa.int32()), ("rest", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64())]))
+    bounds = np.array(sorted(bytes(r.bytes[:span]) for r in sample)[20::20], dtype=f"S{span}")
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(window_hashes(batch.column(0).to_pylist(), span))], names=["hash"])
+
+    counted = contested.select("bytes").mapInArrow(hashes, "hash long").groupBy("hash").agg(F.count("*").alias("n"))
+    repeated = _filter_of(counted.where("n > 1").select("hash"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            run: list[Suffix] = []
-            for doc_id, start, windows, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                run += [(content[i : i + span], doc_id, start + i) for i in range(windows)]
-            run.sort()
-            firsts = [s for i, s in enumerate(run) if not i or s[0] != run[i - 1][0]]
-            again = [{"shared": span, "rest": b"", "doc_id": s[1], "start": s[2]} for i, s in enumerate(run) if i and s[0] == run[i - 1][0]]
-            cuts = [0, *(bisect_right(firsts, (b,)) for b in bounds), len(firsts)]
-            parts = [(r, firsts[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            rows = [again, *[front_code(p) for _, p in parts]]
-            yield pa.RecordBatch.from_arrays([pa.array([-1, *[r for r, _ in parts]], pa.int32()), pa.array(rows, kept)], names=["range", "items"])
+            for first in range(0, batch.num_rows, STRETCHES_PER_RUN):
+                part = batch.slice(first, STRETCHES_PER_RUN)
+                ids, starts = (part.column(c).to_numpy() for c in ("doc_id", "start"))
+                windows, ids, starts = sorted_windows(part.column("bytes").to_pylist(), ids, starts, span, repeated.value)
+                again = shared_prefixes(windows) == span
+                rows = [(-1, Run(np.zeros(0, np.int32), b"", ids[again].tolist(), starts[again].tolist()))]
+                windows, ids, starts = windows[~again], ids[~again], starts[~again]
+                cuts = [0, *np.searchsorted(windows.view(f"S{span}").ravel(), bounds).tolist(), len(windows)]
+                rows += [(r, front_code(windows[a:b], ids[a:b], starts[a:b])) for r, (a, b) in enumerate(pairwise(cuts)) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([r for r, _ in rows], pa.int32()),
+                        pa.array([run.shared.astype("<i4").tobytes() for _, run in rows], pa.binary()),
+                        pa.array([run.rest for _, run in rows], pa.binary()),
+                        pa.array([run.doc_id for _, run in rows], pa.list_(pa.int64())),
+                        pa.array([run.start for _, run in rows], pa.list_(pa.int64())),
+                    ],
+                    names=["range", "shared", "rest", "doc_ids", "starts"],
+                )
 
     def merge(table: pa.Table) -> pa.Table:
-        merged = merge_suffixes(table.column("items").to_pylist())
-        found = [(doc_id, start) for shared, doc_id, start in merged if shared == span]
+        columns = [table.column(c).to_pylist() for c in ("shared", "rest", "doc_ids", "starts")]
+        runs = [Run(np.frombuffer(shared, "<i4"), rest, ids, starts) for shared, rest, ids, starts in zip(*columns, strict=True)]
+        found = [(doc_id, start) for shared, doc_id, start in merge_suffixes(runs, span) if shared == span]
         return pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "start": pa.array([s for _, s in found], pa.int64())})
 
-    runs = stored(contested.select("doc_id", "start", "windows", "bytes").mapInArrow(sort, f"range int, items {ITEMS}"), "suffix-runs")
-    settled = runs.where("range < 0").select(F.explode("items").alias("i")).select("i.doc_id", "i.start")
+    kind = "range int, shared binary, rest binary, doc_ids array<long>, starts array<long>"
+    runs = stored(contested.select("doc_id", "start", "bytes").mapInArrow(sort, kind), "suffix-runs")
+    settled = runs.where("range < 0").select(F.explode(F.arrays_zip("doc_ids", "starts")).alias("i")).select(F.col("i.doc_ids").alias("doc_id"), F.col("i.starts").alias("start"))
     return settled.union(runs.where("range >= 0").groupBy("range").applyInArrow(merge, "doc_id long, start long"))
 
 
@@ -274,19 +345,21 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     share an anchor but differ around it, where a repeated passage begins or
     ends: only their suffixes need sorting.
     """
+    scratch = Scratch(docs.sparkSession, "repeated-text")
     anchors = all_anchors(docs, span).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    suspects = stored(chosen_stretches(docs, span, _filter_of(anchors), "anchor", with_bytes=False).drop("bytes"), "suspect-stretches")
+    suspects = scratch.put(suspect_stretches(docs, span, _filter_of(anchors)))
     place = F.min(F.struct("doc_id", "start")).alias("place")
-    bodies = stored(suspects.groupBy("anchor", "body").agg(place, F.count("*").alias("n")), "stretch-bodies")
+    bodies = scratch.put(suspects.groupBy("anchor", "body").agg(place, F.count("*").alias("n")))
     copies = suspects.join(bodies.where("n > 1"), ["anchor", "body"]).where("doc_id <> place.doc_id or start <> place.start")
-    copied = copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + span - 1).alias("last"))
+    copied = scratch.put(copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + span - 1).alias("last")))
+    scratch.drop(1)
 
     several = bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1").select("anchor")
-    firsts = stored(bodies.join(several, "anchor").select("anchor", "body", "place.doc_id", "place.start"), "contested-stretches")
-    contested = chosen_stretches(docs, span, _filter_of(firsts.select("body")), "body", with_bytes=True)
-    contested = stored(contested.join(firsts, ["anchor", "body", "doc_id", "start"]), "contested-bytes")
+    firsts = scratch.put(bodies.join(several, "anchor").select("body", "place.doc_id", "place.start"))
+    scratch.drop(2)
+    contested = scratch.put(stretch_bytes(docs, span, _filter_of(firsts)).join(firsts, ["body", "doc_id", "start"], "left_semi"))
     windows = repeated_windows(contested, span).select("doc_id", F.col("start").alias("first"), (F.col("start") + span).alias("last"))
-    return stored(copied.union(windows), "repeated-spans")
+    return copied.union(scratch.put(windows))
 
 
 def _removed(spans: list[dict] | None) -> list[tuple[int, int]]:
