@@ -21,7 +21,6 @@ from nearpass.operators.filters import moving_reports
 from nearpass.operators.sequence import with_neighbours
 
 COARSE_DEG = 0.5
-MAX_BROADCAST_CELLS = 200_000
 
 
 def _lon_margin(lat: Column, radius_km: Column) -> Column:
@@ -57,19 +56,13 @@ def _coarse(lat: Column, lon: Column, coarse_deg: float = COARSE_DEG) -> Column:
     )
 
 
-def _index(areas: DataFrame, max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> tuple[DataFrame, bool]:
-    cells = area_cells(areas)
-    small = cells.limit(max_broadcast_cells + 1).count() <= max_broadcast_cells
-    return (F.broadcast(cells) if small else cells), small
-
-
 def in_period(ts: Column) -> Column:
     return (ts >= F.col("valid_from")) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
 
 
 def with_areas(df: DataFrame, areas: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Rows joined to every area whose coarse cells hold the row's position (candidates only)."""
-    index, _ = _index(areas)
+    index = area_cells(areas)
     keyed = df.withColumn("_cell", _coarse(F.col(lat), F.col(lon))).select("*", "_cell._clat", "_cell._clon").drop("_cell")
     return keyed.join(index, on=["_clat", "_clon"], how="inner").drop("_clat", "_clon")
 
@@ -97,7 +90,7 @@ def area_transitions(positions: DataFrame, areas: DataFrame, chunk_s: int = DEFA
     before = F.when(F.col("prev_latitude").isNotNull(), _coarse(F.col("prev_latitude"), F.col("prev_longitude")))
     df = df.withColumn("_cell", F.explode(F.array_distinct(F.filter(F.array(here, before), lambda c: c.isNotNull()))))
     df = df.select("*", "_cell._clat", "_cell._clon").drop("_cell")
-    index, _ = _index(areas)
+    index = area_cells(areas)
     joined = df.join(index, on=["_clat", "_clon"], how="inner").dropDuplicates(["area_id", "mmsi", "epoch_s"])
     inside = haversine_km(F.col("center_lat"), F.col("center_lon"), F.col("latitude"), F.col("longitude")) <= F.col("radius_km")
     prev_inside = haversine_km(

@@ -138,13 +138,13 @@ def convoy_pairs(summary: DataFrame, min_points: int = 10, min_span_s: int = 600
     return kept.select("mmsi_a", "mmsi_b", "n_points", "time_span_s", "min_dist", "mean_dist", "cog_diff_frac")
 
 
-def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15, max_rounds: int = 100) -> DataFrame:
+def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15) -> DataFrame:
     """Connected components of the graph of pairs that came within `max_dist_km`.
 
     Minimum-label propagation: each round every vessel takes the least label
-    among itself and its neighbours, a join and a partially aggregated
-    group-by. Labels are stored each round, which cuts the lineage; rounds
-    stop when no label changes (at most the graph's diameter).
+    among itself and its neighbours, then that vessel's own label, so labels
+    travel in growing steps along a chain. Labels are stored each round, which
+    cuts the lineage; rounds stop when no label changes.
     """
     edges = summary.filter(F.col("min_dist") <= max_dist_km).select(
         F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst")
@@ -152,7 +152,7 @@ def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15, ma
     edges = materialize(edges)
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = materialize(both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "v"))
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(labels.withColumnRenamed("v", "dst"), on="dst").groupBy("src").agg(
             F.min("label").alias("_m")
         )
@@ -160,6 +160,12 @@ def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15, ma
             "v", F.least("label", F.coalesce("_m", "label")).alias("label"), (F.col("_m") < F.col("label")).alias("_chg")
         )
         new = materialize(new)
+        target = new.select(F.col("v").alias("label"), F.col("label").alias("_next"))
+        new = materialize(
+            new.join(target, on="label").select(
+                "v", F.col("_next").alias("label"), (F.coalesce("_chg", F.lit(False)) | (F.col("_next") < F.col("label"))).alias("_chg")
+            )
+        )
         changed = new.filter(F.col("_chg")).limit(1).count()
         labels = new.select("v", "label")
         if changed == 0:

@@ -33,26 +33,29 @@ def lane_clusters(
     """Cluster voyages by (start, end) position into k lanes and assign each voyage to its lane.
 
     Longitudes are scaled by the cosine of `ref_lat` (the study area's
-    latitude) so distances in the feature space are roughly isotropic. Returns one row per clustered voyage
+    latitude) so distances in the feature space are roughly isotropic. Lanes are
+    learned from voyages of at least `min_pings` reports and `min_track_km`, or from
+    all if none is that long. Returns one row per voyage, short ones included,
     with the lane's centroid endpoints, the voyage's distance to them and the
     lane size.
     """
-    moving = segments.filter((F.col("n_pings") >= min_pings) & (F.col("track_km") >= min_track_km))
     cos_lat = math.cos(math.radians(ref_lat))
-    feats = moving.select(
-        "mmsi", "voyage_no", "start_lat", "start_lon", "end_lat", "end_lon",
+    long_enough = (F.col("n_pings") >= min_pings) & (F.col("track_km") >= min_track_km)
+    feats = segments.select(
+        long_enough.alias("_long"), "mmsi", "voyage_no", "start_lat", "start_lon", "end_lat", "end_lon",
         F.col("start_lat").alias("f1"), (F.col("start_lon") * cos_lat).alias("f2"),
         F.col("end_lat").alias("f3"), (F.col("end_lon") * cos_lat).alias("f4"),
     )
     assembled = VectorAssembler(inputCols=["f1", "f2", "f3", "f4"], outputCol="features").transform(feats)
-    n = assembled.count()
+    n, n_long = assembled.agg(F.count(F.lit(1)), F.count_if("_long")).first()
     if n == 0:
         return assembled.select(
             "mmsi", "voyage_no", F.lit(0).alias("lane_id"), *[F.lit(0.0).alias(c) for c in
             ("lane_start_lat", "lane_start_lon", "lane_end_lat", "lane_end_lon", "dist_to_lane_km")],
             F.lit(0).cast("bigint").alias("lane_voyages"),
         )
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="lane_id").fit(assembled)
+    training = assembled.filter("_long") if n_long else assembled
+    model = KMeans(k=min(k, n_long or n), seed=seed, featuresCol="features", predictionCol="lane_id").fit(training)
     centres = [list(c) for c in model.clusterCenters()]
     centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
     out = model.transform(assembled).withColumn("_c", centre_col[F.col("lane_id")])

@@ -161,7 +161,6 @@ def remove_gps_jumps_sequential(
     area: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
     chunk_s: int = DEFAULT_PARAMS.chunk_s,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Jump removal against the last *accepted* report, so a spike no longer rejects the report after it.
 
@@ -186,7 +185,7 @@ def remove_gps_jumps_sequential(
     )
     speed = rules.max_jump_speed_km_s
     rows_schema = "mmsi long, ts timestamp, epoch_s long, latitude double, longitude double, sog double, cog double"
-    for _ in range(max_rounds):
+    while True:
         with_state = keyed.join(states, on=["mmsi", CHUNK], how="inner")
         finals = with_state.groupBy("mmsi", CHUNK).applyInPandas(_sequential_pass(speed, False), _STATE_SCHEMA)
         p = F.lag(F.struct("s_epoch", "s_lat", "s_lon")).over(wc)

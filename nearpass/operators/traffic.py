@@ -74,48 +74,24 @@ def approx_speed_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with k counters; the row with key NULL carries the row count."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for key, n in batch["key"].value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: n - cut for key, n in counters.items() if n > cut}
-        out = pd.DataFrame({"key": list(counters.keys()), "n": list(counters.values())}, dtype="int64")
-        marker = pd.DataFrame({"key": [None], "n": [total]}).astype({"key": "Int64", "n": "int64"})
-        yield pd.concat([out.astype({"key": "Int64"}), marker], ignore_index=True)
-
-    return summarise
-
-
 def approx_hot_cells(
     positions: DataFrame, share: float = 0.01, error: float = 0.001, cell_deg: float = 0.02
 ) -> DataFrame:
-    """Cells holding at least `share` of all reports, from one pass of bounded-memory summaries.
+    """Cells holding at least `share` of all reports, from one pass of a frequent-items sketch.
 
-    Each partition keeps a Misra-Gries summary of k > 1/error counters
-    (undercount at most n_p/(k+1)); summaries add up, so every estimate is at
-    most error·N below the true count. Reporting estimates of at least
-    (share − error)·N keeps every hot cell and nothing below that level.
+    With 8/error tracked cells an estimate is off by less than error/2 of all
+    reports. Reporting estimates of at least share - error/2 keeps every hot
+    cell and none below share - error.
     """
-    k = int(1 / error) + 1
     offset = 1 << 20
     keyed = with_cells(positions, cell_deg).select(
         ((F.col("lat_cell") + offset) * F.lit(1 << 21) + (F.col("lon_cell") + offset)).alias("key")
     )
-    summaries = keyed.mapInPandas(_misra_gries(k), "key long, n long")
-    merged = materialize(summaries.groupBy("key").agg(F.sum("n").alias("n")))
-    total = merged.filter(F.col("key").isNull()).select("n").first()
-    n_all = int(total["n"]) if total and total["n"] is not None else 0
-    cells = merged.filter(F.col("key").isNotNull() & (F.col("n") >= F.lit((share - error) * n_all)))
+    most = int(1 / (share - error)) + 1
+    top = keyed.agg(F.expr(f"approx_top_k(key, {most}, {int(8 / error)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    cells = top.select("total", F.explode("top").alias("c")).filter(F.col("c.count") >= F.col("total") * F.lit(share - error / 2))
     return cells.select(
-        (F.floor(F.col("key") / F.lit(1 << 21)) - offset).cast("bigint").alias("lat_cell"),
-        (F.pmod(F.col("key"), F.lit(1 << 21)) - offset).cast("bigint").alias("lon_cell"),
-        F.col("n").cast("bigint").alias("est_reports"),
+        (F.floor(F.col("c.item") / F.lit(1 << 21)) - offset).cast("bigint").alias("lat_cell"),
+        (F.pmod(F.col("c.item"), F.lit(1 << 21)) - offset).cast("bigint").alias("lon_cell"),
+        F.col("c.count").cast("bigint").alias("est_reports"),
     )

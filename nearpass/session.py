@@ -50,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared checkpoint folder and continue from the stored copy.
 
     Cuts the lineage (a lost executor re-reads the stored rows instead of
-    recomputing from raw input) and keeps the partitioning, so branches that
+    recomputing from raw input). The stored copy has no known partitioning; branches that
     need the same rows (both sides of a self-join, a window and its chunk
     summary) read them once instead of recomputing the scan and filters.
     """
