@@ -6,7 +6,7 @@ all rows, so every per-track window here is partitioned by the key *and* a time
 chunk. The one value that crosses a chunk edge (the last row of the previous
 chunk, or the first row of the next) comes from a small per-chunk summary: one
 row per (key, chunk), built with partial aggregation and joined back on the
-same (key, chunk) partitioning, so the large side is not shuffled again.
+same (key, chunk) partitioning.
 """
 
 from __future__ import annotations
@@ -53,8 +53,8 @@ def with_neighbours(
     if nxt:
         aggs.append(F.min(nb).alias("_chunk_first"))
     wc = Window.partitionBy(*keys).orderBy(chunk)
-    # Built from the windowed rows, which are already partitioned by (key, chunk):
-    # no second scan of the input and no exchange for this aggregation.
+    # Built from the windowed rows, whose partitioning by (key, chunk) spares this
+    # aggregation an exchange; its input is read once more.
     edges = inner.groupBy(*keys, chunk).agg(*aggs)
     edge_cols = [F.col(k) for k in keys] + [F.col(chunk)]
     if prev:

@@ -1,8 +1,8 @@
 """Tracks of the vessels around each incident, and what a map of them needs.
 
 Incidents are few (a top-k list), so they are broadcast to the clean track
-table with an explicit bound: the caller passes at most `max_incidents`
-rows; beyond that the join falls back to a shuffled equi-join on mmsi.
+table. A caller whose incidents are not bounded passes `max_broadcast=None`
+and leaves the kind of join to the optimizer.
 """
 
 from __future__ import annotations

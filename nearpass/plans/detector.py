@@ -68,7 +68,7 @@ class CollisionStages:
 
     @cached_property
     def signals(self) -> DataFrame:
-        # Stored matched pairs (partitioned by pair and chunk) feed both branches of the
+        # Stored matched pairs feed both branches of the
         # pair windows and every later stage without re-running the proximity join.
         matched = enc.match_pairs(self.pairs, self.scope, self.params.chunk_s)
         matched = self._store(enc.add_cpa(matched, self.params))
