@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearpass.session import new_run_dir, read_table
 
-__all__ = ["Scratch", "batches_by_size", "join_null_safe", "read_table", "stored", "text_bytes", "thousands"]
+__all__ = ["Scratch", "batches_by_size", "free_shuffles", "join_null_safe", "read_table", "stored", "text_bytes", "thousands"]
 
 #: Bytes of text turned into arrays at once; a longer document forms a batch of its own.
 BATCH_BYTES = 1 << 18
@@ -52,6 +53,16 @@ class Scratch:
         return f"{self.base}/{version}"
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's garbage is collected, which by itself may take
+    half an hour; until then they fill the executors' disks.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null; the right side's keys are left out."""
     right = right.withColumnsRenamed({k: f"__{k}" for k in keys})

@@ -13,7 +13,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.common import BATCH_BYTES, Scratch, batches_by_size, stored, text_bytes, thousands
+from nearpass.llm.common import BATCH_BYTES, Scratch, batches_by_size, free_shuffles, stored, text_bytes, thousands
 
 #: Bytes of a gram; the smallest gram of a passage is its anchor.
 GRAM = 40
@@ -349,17 +349,23 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     anchors = all_anchors(docs, span).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     suspects = scratch.put(suspect_stretches(docs, span, _filter_of(anchors)))
     place = F.min(F.struct("doc_id", "start")).alias("place")
+    free_shuffles(docs.sparkSession)
     bodies = scratch.put(suspects.groupBy("anchor", "body").agg(place, F.count("*").alias("n")))
     copies = suspects.join(bodies.where("n > 1"), ["anchor", "body"]).where("doc_id <> place.doc_id or start <> place.start")
     copied = scratch.put(copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + span - 1).alias("last")))
     scratch.drop(1)
+    free_shuffles(docs.sparkSession)
 
     several = bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1").select("anchor")
     firsts = scratch.put(bodies.join(several, "anchor").select("body", "place.doc_id", "place.start"))
     scratch.drop(2)
+    free_shuffles(docs.sparkSession)
     contested = scratch.put(stretch_bytes(docs, span, _filter_of(firsts)).join(firsts, ["body", "doc_id", "start"], "left_semi"))
+    free_shuffles(docs.sparkSession)
     windows = repeated_windows(contested, span).select("doc_id", F.col("start").alias("first"), (F.col("start") + span).alias("last"))
-    return copied.union(scratch.put(windows))
+    repeats = copied.union(scratch.put(windows))
+    free_shuffles(docs.sparkSession)
+    return repeats
 
 
 def _removed(spans: list[dict] | None) -> list[tuple[int, int]]:
