@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearpass.config import DEFAULT_PARAMS, DetectorParams
@@ -29,16 +29,20 @@ def daily_top_incidents(pairs: DataFrame, params: DetectorParams = DEFAULT_PARAM
     )
 
 
-def encounter_sessions(signals: DataFrame, gap_s: int = 600) -> DataFrame:
-    """Split each pair's matched report pairs into meetings at gaps longer than `gap_s`."""
+def number_meetings(signals: DataFrame, gap_s: int = 600) -> DataFrame:
+    """Add `session_no`: a pair's matched report pairs form a new meeting after a gap longer than `gap_s`."""
     keys = ["mmsi_a", "mmsi_b"]
     df = with_neighbours(signals, keys, enc.PCHUNK, ["epoch_a"], ["epoch_a"], prev=True, prefix_prev="_s_prev_")
     df = df.withColumn(
         "_start",
         F.col("_s_prev_epoch_a").isNull() | ((F.col("epoch_a") - F.col("_s_prev_epoch_a")) > gap_s),
     )
-    df = run_numbers(df, keys, enc.PCHUNK, ["epoch_a"], "_start", "session_no")
-    return df.groupBy("mmsi_a", "mmsi_b", "session_no").agg(
+    return run_numbers(df, keys, enc.PCHUNK, ["epoch_a"], "_start", "session_no").drop("_start", "_s_prev_epoch_a")
+
+
+def encounter_sessions(signals: DataFrame, gap_s: int = 600) -> DataFrame:
+    """One row per meeting of each pair: when, how many report pairs, how close."""
+    return number_meetings(signals, gap_s).groupBy("mmsi_a", "mmsi_b", "session_no").agg(
         F.min("ts_a").alias("start_ts"),
         F.max("ts_a").alias("end_ts"),
         F.count(F.lit(1)).alias("n_points"),
@@ -47,19 +51,33 @@ def encounter_sessions(signals: DataFrame, gap_s: int = 600) -> DataFrame:
     )
 
 
-def aligned_pair_distance(signals: DataFrame, indexed: DataFrame, max_gap_s: int = 120) -> DataFrame:
-    """Distance from A to B's position at A's report time (B interpolated linearly in time).
+def pair_meeting_scores(signals: DataFrame, params: DetectorParams = DEFAULT_PARAMS, gap_s: int = 600) -> DataFrame:
+    """Score and gate every meeting by itself, so pairs that meet again much later can still qualify.
+
+    Approach, departure and closing speed look only at neighbours within the meeting.
+    """
+    scope = ["session_no"]
+    meetings = materialize(number_meetings(signals, gap_s))
+    scores = enc.pair_scores(enc.pair_summary(enc.add_motion_signals(meetings, scope), scope))
+    return scores.select(
+        "mmsi_a", "mmsi_b", "session_no", "name1", "name2", "start_ts", "end_ts", "n_points", "time_span_s", "min_dist",
+        F.col("closest.ts_a").alias("closest_time"), F.col("closest.lat_a").alias("lat"), F.col("closest.lon_a").alias("lon"),
+        "collision_score", enc.qualifies(params).alias("qualified"),
+    )
+
+
+def with_aligned_position(signals: DataFrame, indexed: DataFrame, max_gap_s: int = 120) -> DataFrame:
+    """Add B's position at A's report time (`aligned_lat_b`, `aligned_lon_b`) and the distance to it.
 
     An as-of lookup as a bucketed equi-join: B's reports are keyed by
     (mmsi, bucket of max_gap_s seconds); each A row looks at the buckets its
     ±max_gap_s window covers. Only reports that close can interpolate, so the
-    lookup never needs anything farther away.
+    lookup never needs anything farther away. All three columns are NULL where
+    B has no reports near enough on both sides.
     """
     micros = max_gap_s * 1_000_000
-    a = signals.select(
-        "mmsi_a", "mmsi_b", "epoch_a", "dist_km", "lat_a", "lon_a",
-        F.unix_micros("ts_a").alias("_ta"),
-    )
+    key = ["mmsi_a", "mmsi_b", "epoch_a"]
+    a = signals.select(*key, F.unix_micros("ts_a").alias("_ta"))
     a = a.withColumn(
         "_bk",
         F.explode(F.sequence(F.floor((F.col("_ta") - micros) / micros), F.floor((F.col("_ta") + micros) / micros))),
@@ -73,27 +91,85 @@ def aligned_pair_distance(signals: DataFrame, indexed: DataFrame, max_gap_s: int
     near = a.join(b, on=["mmsi_b", "_bk"], how="inner").filter(F.abs(F.col("_tb") - F.col("_ta")) <= micros)
     before = F.max(F.when(F.col("_tb") <= F.col("_ta"), F.struct("_tb", "_lat", "_lon")))
     after = F.min(F.when(F.col("_tb") >= F.col("_ta"), F.struct("_tb", "_lat", "_lon")))
-    bounds = near.groupBy("mmsi_a", "mmsi_b", "epoch_a").agg(before.alias("_p"), after.alias("_n"))
-    rows = a.select("mmsi_a", "mmsi_b", "epoch_a", "dist_km", "lat_a", "lon_a", "_ta").dropDuplicates(
-        ["mmsi_a", "mmsi_b", "epoch_a"]
-    )
-    df = rows.join(bounds, on=["mmsi_a", "mmsi_b", "epoch_a"], how="left")
-    p, n = F.col("_p"), F.col("_n")
-    frac = (F.col("_ta") - p["_tb"]) / (n["_tb"] - p["_tb"])
-    exact_p = p.isNotNull() & (p["_tb"] == F.col("_ta"))
-    exact_n = n.isNotNull() & (n["_tb"] == F.col("_ta"))
+    df = signals.join(near.groupBy(*key).agg(before.alias("_p"), after.alias("_n")), on=key, how="left")
+    p, n, at = F.col("_p"), F.col("_n"), F.unix_micros("ts_a")
+    frac = (at - p["_tb"]) / (n["_tb"] - p["_tb"])
     both = p.isNotNull() & n.isNotNull() & ((n["_tb"] - p["_tb"]) <= micros)
-    lat = (
-        F.when(exact_p, p["_lat"]).when(exact_n, n["_lat"])
-        .when(both, p["_lat"] + (n["_lat"] - p["_lat"]) * frac)
+
+    def place(field: str) -> Column:
+        return (
+            F.when(p["_tb"] == at, p[field]).when(n["_tb"] == at, n[field])
+            .when(both, p[field] + (n[field] - p[field]) * frac)
+        )
+
+    df = df.withColumn("aligned_lat_b", place("_lat")).withColumn("aligned_lon_b", place("_lon")).drop("_p", "_n")
+    return df.withColumn("aligned_dist_km", haversine_km("lat_a", "lon_a", "aligned_lat_b", "aligned_lon_b"))
+
+
+def aligned_pair_distance(signals: DataFrame, indexed: DataFrame, max_gap_s: int = 120) -> DataFrame:
+    """Distance from A to B's position at A's report time (B interpolated linearly in time)."""
+    aligned = with_aligned_position(signals, indexed, max_gap_s)
+    return aligned.select("mmsi_a", "mmsi_b", "epoch_a", "dist_km", "aligned_dist_km")
+
+
+def aligned_collision_score(signals: DataFrame, indexed: DataFrame, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each pair's score from reports up to 59 s apart beside the one from positions at the same instant.
+
+    Report pairs whose B position cannot be placed at A's time are left out of the
+    aligned score; a pair without any other has no aligned values and does not qualify.
+    """
+    def scored(rows: DataFrame, prefix: str, count: str) -> DataFrame:
+        scores = enc.pair_scores(enc.pair_summary(rows))
+        return scores.select(
+            "mmsi_a", "mmsi_b", F.col("n_points").alias(count), F.col("min_dist").alias(f"{prefix}_min_dist"),
+            F.col("collision_score").alias(f"{prefix}_score"), enc.qualifies(params).alias(f"{prefix}_qualified"),
+        )
+
+    aligned = with_aligned_position(signals, indexed).filter(F.col("aligned_dist_km").isNotNull())
+    aligned = aligned.withColumns({"lat_b": F.col("aligned_lat_b"), "lon_b": F.col("aligned_lon_b"), "dist_km": F.col("aligned_dist_km")})
+    # Stored: the pair windows read their input twice.
+    again = enc.add_motion_signals(materialize(enc.add_cpa(aligned, params)))
+    both = scored(signals, "reported", "n_reported").join(scored(again, "aligned", "n_aligned"), ["mmsi_a", "mmsi_b"], "left")
+    return both.select(
+        "mmsi_a", "mmsi_b", F.coalesce("n_aligned", F.lit(0)).cast("bigint").alias("n_aligned"),
+        "reported_min_dist", "aligned_min_dist", "reported_score", "aligned_score",
+        "reported_qualified", F.coalesce("aligned_qualified", F.lit(False)).alias("aligned_qualified"),
     )
-    lon = (
-        F.when(exact_p, p["_lon"]).when(exact_n, n["_lon"])
-        .when(both, p["_lon"] + (n["_lon"] - p["_lon"]) * frac)
+
+
+def incident_manoeuvres(incidents: DataFrame, clean: DataFrame, before_s: int = 600) -> DataFrame:
+    """Turns and speed change of both vessels in the `before_s` seconds up to each incident.
+
+    Incidents meet the clean reports by vessel and time bucket. A vessel has one
+    clean report per 30 s, so a window of one incident holds few rows.
+    """
+    at = F.unix_seconds("collision_time")
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), F.col(f"mmsi{i}").alias("mmsi"), F.col(f"name{i}").alias("name")) for i in (1, 2)])
+    vessels = incidents.select("rank", at.alias("_c"), F.explode(sides).alias("v")).select("rank", "_c", "v.*")
+    bucket = F.floor(F.col("_c") / before_s)
+    wanted = vessels.select("rank", "mmsi", "_c", F.explode(F.array(bucket - 1, bucket)).alias("_bk"))
+    reports = clean.select("mmsi", "epoch_s", "ts", "sog", "cog", F.floor(F.col("epoch_s") / before_s).alias("_bk"))
+    rows = wanted.join(reports, ["mmsi", "_bk"]).filter(F.col("epoch_s").between(F.col("_c") - before_s, F.col("_c")))
+
+    known = F.col("cog").between(0.0, 359.9)
+    track = Window.partitionBy("rank", "mmsi", known).orderBy("epoch_s")
+    # Rounded before wrapping: a turn by exactly half a circle counts as positive.
+    change = F.round(F.col("cog") - F.lag("cog").over(track), 6)
+    turn = F.when(known, F.round(180 - F.pmod(180 - change, F.lit(360.0)), 1))
+    rows = rows.withColumn("turn", turn)
+    largest = F.max(F.when(F.col("turn").isNotNull(), F.struct(F.abs("turn").alias("size"), (-F.col("epoch_s")).alias("early"), "turn", "ts")))
+    moves = rows.groupBy("rank", "mmsi").agg(
+        F.count(F.lit(1)).alias("n_pings"),
+        F.round(F.sum("turn"), 1).alias("net_turn_deg"),
+        largest.alias("_l"),
+        (F.max_by("sog", "epoch_s") - F.min_by("sog", "epoch_s")).alias("speed_change_kn"),
     )
+    df = vessels.join(moves, ["rank", "mmsi"], "left").withColumn("_size", F.coalesce(F.abs("net_turn_deg"), F.lit(0.0)))
+    both = Window.partitionBy("rank")
     return df.select(
-        "mmsi_a", "mmsi_b", "epoch_a", "dist_km",
-        haversine_km(F.col("lat_a"), F.col("lon_a"), lat, lon).alias("aligned_dist_km"),
+        "rank", "mmsi", "name", F.coalesce("n_pings", F.lit(0)).cast("bigint").alias("n_pings"), "net_turn_deg",
+        F.col("_l.turn").alias("largest_turn_deg"), F.col("_l.ts").alias("turned_at"), "speed_change_kn",
+        (F.col("_size") > F.min("_size").over(both)).alias("turned_more"),
     )
 
 

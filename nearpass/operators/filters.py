@@ -53,7 +53,9 @@ def in_circle(lat: Column, lon: Column, circle: Circle) -> Column:
 
 
 def with_report_time(pings: DataFrame) -> DataFrame:
-    """Add `ts`, the parsed report time (NULL when unreadable)."""
+    """Add `ts`, the parsed report time (NULL when unreadable); ingested reports have it already."""
+    if "timestamp" not in pings.columns:
+        return pings
     return pings.withColumn("ts", parse_report_time("timestamp"))
 
 
@@ -62,7 +64,8 @@ def area_pings(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circle: C
 
     One row per kept raw row; repeats stay repeated. `circle` overrides the
     study area of `rules`. With `rules.period_start`/`period_end` set, only
-    reports in that half-open period are kept.
+    reports in that half-open period are kept; of an ingested table, only the
+    period's days are read.
     """
     circle = circle or rules.area
     return moving_reports(pings, rules, circle)
@@ -91,6 +94,12 @@ def moving_reports(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circl
         cond = cond & (F.col("ts") >= F.to_timestamp(F.lit(rules.period_start)))
     if rules.period_end is not None:
         cond = cond & (F.col("ts") < F.to_timestamp(F.lit(rules.period_end)))
+    if "event_day" in df.columns:
+        day = F.col("event_day")
+        if rules.period_start is not None:
+            cond = cond & (day >= F.to_date(F.lit(rules.period_start)))
+        if rules.period_end is not None:
+            cond = cond & (day <= F.to_date(F.lit(rules.period_end)))
     return df.filter(cond).select(*AREA_PING_COLUMNS)
 
 

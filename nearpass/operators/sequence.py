@@ -86,7 +86,9 @@ def run_numbers(
 
     A running sum inside each (key, chunk) plus the number of run starts in
     earlier chunks, taken from a per-chunk summary, so no task holds a whole key.
+    The rows are stored first, so finding the starts is not done twice.
     """
+    df = materialize(df)
     w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     flag = F.col(starts).cast("bigint")
     inner = df.withColumn("_run_in", F.sum(flag).over(w))

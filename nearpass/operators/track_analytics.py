@@ -8,12 +8,17 @@ use the chunked `with_neighbours`, and numbered runs (voyages, stops) use
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearpass.config import DEFAULT_PARAMS
+from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, EARTH_RADIUS_KM
 from nearpass.functions.geo import course_difference, haversine_km, known_course
 from nearpass.operators.sequence import run_numbers, with_neighbours
+from nearpass.session import materialize
 
 CHUNK = "_chunk"
 
@@ -172,3 +177,65 @@ def vessel_stops(
     return agg.filter(F.col("duration_s") >= min_duration_s).select(
         "mmsi", "start_ts", "end_ts", F.col("duration_s").cast("bigint"), "n_reports", "mean_lat", "mean_lon"
     )
+
+
+def shared_id_tracks(
+    positions: DataFrame, max_gap_s: int = 1800, max_speed_km_s: float = DEFAULT_RULES.max_jump_speed_km_s, min_pings: int = 20
+) -> DataFrame:
+    """Split each vessel id's reports into the tracks of the vessels that use it at once.
+
+    A report continues the nearest track that it can reach in time, else it opens a
+    new one. `shared` marks ids with two tracks of at least `min_pings` reports that
+    overlap in time, so that a few stray positions do not count as a vessel.
+    `positions` has one row per id and second.
+
+    The rule is sequential, but no track outlives a silence of `max_gap_s`, so an id's
+    reports between two silences are handled by themselves.
+    """
+    df = _chunked(positions, DEFAULT_PARAMS.chunk_s).select("mmsi", CHUNK, "epoch_s", "ts", "latitude", "longitude")
+    df = with_neighbours(df, ["mmsi"], CHUNK, ["epoch_s"], ["epoch_s"])
+    df = df.withColumn("_start", F.col("prev_epoch_s").isNull() | (F.col("epoch_s") - F.col("prev_epoch_s") > max_gap_s))
+    df = run_numbers(df, ["mmsi"], CHUNK, ["epoch_s"], "_start", "_stretch").drop("_start", "prev_epoch_s", CHUNK)
+
+    def assign(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("epoch_s")
+        return rows.assign(track_no=_nearest_tracks(rows, max_gap_s, max_speed_km_s))
+
+    kind = "mmsi long, epoch_s long, ts timestamp, latitude double, longitude double, _stretch int, track_no int"
+    # Stored: the tracks are needed for their sizes and for the rows.
+    rows = materialize(df.groupBy("mmsi", "_stretch").applyInPandas(assign, kind))
+    tracks = rows.groupBy("mmsi", "_stretch", "track_no").agg(
+        F.count(F.lit(1)).alias("track_size"), F.min("epoch_s").alias("_first"), F.max("epoch_s").alias("_last")
+    )
+    stretches = tracks.groupBy("mmsi", "_stretch").agg(F.max("track_no").alias("_n"))
+    earlier = Window.partitionBy("mmsi").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.select("mmsi", "_stretch", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Tracks of different stretches never overlap, so it is enough to look back within one.
+    back = Window.partitionBy("mmsi", "_stretch").orderBy("_first", "track_no").rowsBetween(Window.unboundedPreceding, -1)
+    overlap = tracks.filter(F.col("track_size") >= min_pings).withColumn("_overlaps", F.col("_first") <= F.max("_last").over(back))
+    shared = overlap.filter("_overlaps").select("mmsi", F.lit(True).alias("shared")).distinct()
+    df = rows.join(tracks.drop("_first", "_last"), ["mmsi", "_stretch", "track_no"]).join(stretches, ["mmsi", "_stretch"]).join(shared, "mmsi", "left")
+    return df.select(
+        "mmsi", "epoch_s", "ts", "latitude", "longitude", (F.col("_before") + F.col("track_no")).cast("int").alias("track_no"),
+        "track_size", F.coalesce("shared", F.lit(False)).alias("shared"),
+    )
+
+
+def _nearest_tracks(rows: pd.DataFrame, max_gap_s: int, max_speed_km_s: float) -> list[int]:
+    """Track number of each row in time order; tracks are numbered from 1 as they open."""
+    live: dict[int, tuple[int, float, float]] = {}
+    numbers, opened = [], 0
+    for now, lat, lon in zip(rows["epoch_s"], np.radians(rows["latitude"]), np.radians(rows["longitude"]), strict=True):
+        live = {k: last for k, last in live.items() if now - last[0] <= max_gap_s}
+        reachable = []
+        for number, (then, lat0, lon0) in live.items():
+            h = math.sin((lat - lat0) / 2) ** 2 + math.cos(lat0) * math.cos(lat) * math.sin((lon - lon0) / 2) ** 2
+            km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+            if km <= max_speed_km_s * (now - then):
+                reachable.append((km, number))
+        if not reachable:
+            opened += 1
+        number = min(reachable)[1] if reachable else opened
+        live[number] = (now, lat, lon)
+        numbers.append(number)
+    return numbers

@@ -175,7 +175,7 @@ def remove_gps_jumps_sequential(
 
     from nearpass.session import materialize
 
-    keyed = materialize(keyed_by_track(area, (), chunk_s).select(*_SEQ_COLUMNS, "name", CHUNK))
+    keyed = materialize(with_epoch(area, chunk_s).select(*_SEQ_COLUMNS, "name", CHUNK))
     last_raw = keyed.groupBy("mmsi", CHUNK).agg(F.max(F.struct(*TRACK_ORDER, "epoch_s")).alias("_l"))
     wc = Window.partitionBy("mmsi").orderBy(CHUNK)
     prev = F.lag("_l").over(wc)

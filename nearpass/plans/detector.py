@@ -21,17 +21,18 @@ from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, Circle, CleaningRules
 from nearpass.operators import encounters as enc
 from nearpass.operators.filters import area_pings
 from nearpass.operators.proximity import indexed_pings, proximity_pairs
-from nearpass.operators.tracks import clean_pings, keyed_by_track, track_steps
+from nearpass.operators.tracks import clean_pings, track_steps, with_epoch
 from nearpass.session import materialize
 
 
 class CollisionStages:
     """Every intermediate table of the detector, each built on first use.
 
-    With `materialized`, the area reports (partitioned by vessel and time
-    chunk), the clean table and the matched pairs are stored once in the
-    shared checkpoint folder when first needed; later stages read them instead
-    of re-running the raw scan in every branch of the plan.
+    With `materialized`, the area reports, the clean table and the report pairs
+    are stored once in the shared checkpoint folder when first needed; later
+    stages read them instead of re-running the raw scan or the proximity join in
+    every branch of the plan. A stored table has no known partitioning, so rows
+    are shuffled by vessel or pair only after they are read back.
     """
 
     def __init__(
@@ -51,7 +52,7 @@ class CollisionStages:
 
     @cached_property
     def steps(self) -> DataFrame:
-        keyed = self._store(keyed_by_track(self.area, self.scope, self.params.chunk_s))
+        keyed = self._store(with_epoch(self.area, self.params.chunk_s))
         return track_steps(keyed, self.rules, self.scope, self.params.chunk_s)
 
     @cached_property
@@ -64,15 +65,11 @@ class CollisionStages:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return proximity_pairs(self.indexed, self.params, self.scope)
+        return self._store(proximity_pairs(self.indexed, self.params, self.scope))
 
     @cached_property
     def signals(self) -> DataFrame:
-        # Stored matched pairs feed both branches of the
-        # pair windows and every later stage without re-running the proximity join.
-        matched = enc.match_pairs(self.pairs, self.scope, self.params.chunk_s)
-        matched = self._store(enc.add_cpa(matched, self.params))
-        return enc.add_motion_signals(matched, self.scope)
+        return enc.ping_pair_signals(self.pairs, self.params, self.scope)
 
     @cached_property
     def summary(self) -> DataFrame:

@@ -7,6 +7,8 @@ store state write under the session's shared checkpoint folder).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,18 @@ from nearpass.operators.proximity import INDEXED_COLUMNS, PAIR_COLUMNS, proximit
 from nearpass.operators import tracks
 from nearpass.plans import detector
 from nearpass.session import materialize, new_run_dir, read_table, use_utc
-from nearpass.sources import positions
+from nearpass.sources import csv_feed, positions
+from nearpass.streaming.vessel_table import VesselTable
+
+
+#: Columns that the cleaning rules look at.
+CLEANING_COLUMNS = [
+    "ts", "mmsi", "latitude", "longitude", "sog", "cog", "type_of_mobile", "navigational_status", "name", "file_id",
+]
+CSV_FEED_COLUMNS = [
+    "ts", "event_day", "mmsi", "latitude", "longitude", "sog", "cog", "type_of_mobile", "navigational_status", "name",
+    "file_id",
+]
 
 
 def _pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +78,6 @@ def dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_clean_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dataclasses import replace
-
     rules = replace(DEFAULT_RULES, period_start="2025-11-10 00:00:00", period_end="2025-11-17 00:00:00")
     return _stages(spark, data_dir, rules=rules).clean.select(
         "mmsi", "time_bucket", "ts", "latitude", "longitude", "sog", "cog", "name"
@@ -185,6 +196,26 @@ def encounter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ea.encounter_sessions(_stages(spark, data_dir).signals)
 
 
+def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of the pings table and of the CSV feed as one table, with parsed report times."""
+    pings = filters.with_report_time(_pings(spark, data_dir)).select(*CLEANING_COLUMNS)
+    return pings.unionByName(ingest_csv_feed(spark, data_dir).select(*CLEANING_COLUMNS))
+
+
+def pair_meeting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.pair_meeting_scores(detector.collision_stages(_both_feeds(spark, data_dir)).signals)
+
+
+def aligned_collision_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _stages(spark, data_dir)
+    return ea.aligned_collision_score(st.signals, st.indexed)
+
+
+def incident_manoeuvres(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _stages(spark, data_dir)
+    return ea.incident_manoeuvres(enc.all_incidents(st.qualified), st.clean)
+
+
 def aligned_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
     return ea.aligned_pair_distance(st.signals, st.indexed)
@@ -233,6 +264,11 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(filters.valid_positions(_pings(spark, data_dir)))
 
 
+def shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    positions = filters.valid_positions(_pings(spark, data_dir))
+    return ta.shared_id_tracks(positions.filter(F.col("type_of_mobile") == "Class A"))
+
+
 def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.reception_gaps(_positions(spark, data_dir))
 
@@ -307,10 +343,10 @@ def invalid_mmsi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_vessel_static(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vessel table: all deliveries' static data merged into an (empty) stored state."""
-    pings = _pings(spark, data_dir)
-    empty = vessels.vessel_static_state(pings.filter(F.lit(False)))
-    return vessels.latest_vessel_static(vessels.merge_vessel_static(empty, vessels.vessel_static_state(pings)))
+    """A new stored vessel table with all reports merged into it."""
+    table = VesselTable(spark, new_run_dir(spark, "vessels"))
+    table.merge(_pings(spark, data_dir), 0)
+    return table.vessels()
 
 
 def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,6 +373,22 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.quarantined_rows(staged)
 
 
+def ingest_csv_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a feed of delivered CSV lines into a typed table partitioned by report day."""
+    use_utc(spark)
+    accepted = csv_feed.ingest_feed(read_table(spark, data_dir, "feed_lines"), new_run_dir(spark, "csv-feed"))
+    return accepted.select(*CSV_FEED_COLUMNS)
+
+
+def csv_feed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered CSV lines to every incident of four days, with the report of the most likely one."""
+    from nearpass.plans.report import run_collision_report
+
+    rules = replace(DEFAULT_RULES, period_start="2025-12-02 00:00:00", period_end="2025-12-06 00:00:00")
+    run = run_collision_report(ingest_csv_feed(spark, data_dir), new_run_dir(spark, "feed-report"), rules)
+    return enc.all_incidents(run.stages.qualified)
+
+
 def collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report application over all delivered reports; returns the report lines it wrote."""
     from nearpass.plans.report import run_collision_report

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, CleaningRules, DetectorParams
 from nearpass.operators import encounters as enc
 from nearpass.operators.trajectories import incident_trajectories
-from nearpass.plans.detector import collision_stages, stage_counts
+from nearpass.plans.detector import CollisionStages, collision_stages, stage_counts
 from nearpass.session import materialize
 
 REPORT_LABELS = [
@@ -60,6 +60,7 @@ class ReportRun:
     report: DataFrame
     stage_counts: DataFrame
     output_dir: str
+    stages: CollisionStages
 
 
 def run_collision_report(
@@ -86,4 +87,4 @@ def run_collision_report(
     incident_trajectories(stages.clean, winner, params.trajectory_half_window_s, max_broadcast=1).write.mode(
         "overwrite"
     ).parquet(f"{output_dir}/trajectories")
-    return ReportRun(report, counts, output_dir)
+    return ReportRun(report, counts, output_dir, stages)
