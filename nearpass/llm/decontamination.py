@@ -136,7 +136,7 @@ def _known_prints(prints: DataFrame) -> bytes:
         prints.select("print").mapInArrow(slots, "slot long")
         .groupBy(F.shiftright("slot", 15).alias("part"))
         .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << 15) - 1))).alias("bits"))
-    )
+    )
     out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
     for part, bits in maps.toLocalIterator():
         out[part << 12 : (part + 1) << 12] = np.frombuffer(bits, dtype=np.uint8)

@@ -56,14 +56,14 @@ def mix_sources(docs: DataFrame, weights: list[int], max_epochs: int = 3, seed:
     target and taken. Whole epochs of a source are taken while its target allows;
     the rest comes from its documents in random order, up to the exact word: the
     document at the cut is taken in part. The order follows from a hash of
-    doc_id and the seed, so reruns agree. Null and empty texts take 0 words, null
+    doc_id (of the text where there is none) and the seed, so reruns agree. Null and empty texts take 0 words, null
     is a source like any other, and an empty table gives an empty result.
     Rows that repeat a doc_id are separate documents next to each other.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
     keyed = (
         docs.withColumn("size", word_count(F.col("text")))
-        .withColumn("__key", F.xxhash64(F.lit(seed), F.col("doc_id")))
+        .withColumn("__key", F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.col("text"))))
         .withColumn("__range", F.shiftrightunsigned(F.col("__key"), 52).cast("int"))
         .withColumn("__key", F.col("__key").bitwiseAND(F.lit((1 << 52) - 1)))
     )

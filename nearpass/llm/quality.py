@@ -17,7 +17,7 @@ from nearpass.llm.common import join_null_safe, stored, text_bytes
 STATISTICS = (
     "log_bytes", "upper", "digits", "sentence_marks", "other_marks", "blanks", "line_breaks", "non_ascii",
     "word_length", "longest_word", "distinct_words", "distinct_lines", "entropy", "marks_per_word",
-)
+)
 #: Random features; the model is this many weights, whatever the corpus size.
 N_FEATURES = 256
 RIDGE = 1e-3

@@ -92,7 +92,7 @@ class Features:
             *_hashed(WORDS.findall((before or "").lower())[-2:], BEFORE),
             *_hashed(WORDS.findall((after or "").lower())[:1], AFTER),
             *_hashed(re.split(r"[/.\\]+", (path or "").lower()), PATH),
-        ]
+        ]
 
 
 def _hashed(words: list[str], size: int) -> list[float]:
