@@ -56,7 +56,7 @@ def write_segment(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray
         np.cumsum(lengths, dtype="<u8").tobytes(),
         np.cumsum([0, *map(len, blocks)], dtype="<u8").tobytes(),
         *blocks,
-    ])
+    ])
 
 
 class Segment:
