@@ -615,3 +615,33 @@ SELECT CASE WHEN ts IS NULL THEN 'unparsed_timestamp' ELSE 'missing_mmsi' END AS
   "timestamp" AS raw_timestamp, mmsi, latitude, longitude, file_id
 FROM parsed WHERE ts IS NULL OR mmsi IS NULL"""
 )
+
+ENCOUNTER_CELL_HEATMAP = f"""
+SELECT CAST(floor(lat_a / 0.02) AS BIGINT) AS lat_cell, CAST(floor(lon_a / 0.02) AS BIGINT) AS lon_cell,
+       count(*) AS n_ping_pairs, count(DISTINCT (mmsi_a, mmsi_b)) AS n_vessel_pairs,
+       count(*) FILTER (WHERE cpa_valid) AS n_cpa_valid, min(dist_km) AS min_dist
+FROM ({PING_PAIR_SIGNALS})
+GROUP BY 1, 2
+"""
+
+VESSEL_ENCOUNTER_COUNTS = f"""
+WITH scores AS ({PAIR_SCORES}),
+qualified AS ({QUALIFIED_PAIRS}),
+sides AS (
+    SELECT mmsi_a AS mmsi, mmsi_a, mmsi_b, min_dist FROM scores
+    UNION ALL
+    SELECT mmsi_b, mmsi_a, mmsi_b, min_dist FROM scores
+)
+SELECT s.mmsi, count(*) AS n_partners, count(q.mmsi_a) AS n_qualified, min(s.min_dist) AS closest_km
+FROM sides s LEFT JOIN qualified q ON s.mmsi_a = q.mmsi_a AND s.mmsi_b = q.mmsi_b
+GROUP BY s.mmsi
+"""
+
+CONVOY_PAIRS = f"""
+WITH distances AS (
+    SELECT mmsi_a, mmsi_b, avg(dist_km) AS mean_dist FROM ({PING_PAIR_SIGNALS}) GROUP BY mmsi_a, mmsi_b
+)
+SELECT mmsi_a, mmsi_b, n_points, time_span_s, min_dist, mean_dist, cog_diff_frac
+FROM ({PAIR_SUMMARY}) JOIN distances USING (mmsi_a, mmsi_b)
+WHERE n_points >= 10 AND time_span_s >= 600 AND cog_diff_frac < 0.2
+"""

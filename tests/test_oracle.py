@@ -34,6 +34,9 @@ ANALYTICS = [
     "late_arrival_report",
     "vessel_name_history",
     "ingest_quarantine",
+    "encounter_cell_heatmap",
+    "vessel_encounter_counts",
+    "convoy_pairs",
 ]
 DIRTY = ["clean_pings", "validation_report", "pair_scores", "detect_collisions", "valid_positions", "vessel_stops",
          "area_entry_exit", "file_delivery_audit"]
@@ -54,6 +57,18 @@ def test_dirty_tables(spark, odd, name):
     assert_same(getattr(q, name)(spark, odd), duck(odd, getattr(sql, name.upper())))
 
 
+def test_polylines_hold_every_clean_report(spark, sf0001):
+    lines = q.track_polylines(spark, sf0001).toPandas()
+    voyages = duck(sf0001, sql.VOYAGE_SEGMENTS).set_index(["mmsi", "voyage_no"])
+    clean = duck(sf0001, sql.CLEAN_PINGS).sort_values(["mmsi", "ts"])
+    assert len(lines) == len(voyages) > 0
+    found = []
+    for line in lines.sort_values(["mmsi", "voyage_no"]).itertuples():
+        assert line.n_points == len(line.points) == voyages.loc[(line.mmsi, line.voyage_no)].n_pings
+        found += [(line.mmsi, p["latitude"], p["longitude"]) for p in line.points]
+    assert found == list(clean[["mmsi", "latitude", "longitude"]].itertuples(index=False, name=None))
+
+
 def test_flagship_not_empty(spark, sf001):
     expected = duck(sf001, sql.DETECT_COLLISIONS)
     assert len(expected) == 1
