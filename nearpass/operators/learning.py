@@ -1,9 +1,8 @@
 """Learned models on the detector's tables, trained with Spark ML (distributed fitting).
 
 - Shipping lanes: k-means over voyage endpoints, each voyage assigned to its lane.
-- Encounter risk: logistic regression from per-pair features to whether the
-  two vessels were truly close once their positions are aligned in time, a
-  label the hand-set score never looks at.
+- Encounter risk: logistic regression from what is known when two vessels first
+  come within range to whether they then pass dangerously close.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.config import DEFAULT_RULES
+from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, EARTH_RADIUS_KM, DetectorParams
 from nearpass.functions.geo import haversine_km
+from nearpass.operators.encounters import add_cpa
 
 
 def lane_clusters(
@@ -76,25 +76,58 @@ def lane_clusters(
     )
 
 
-RISK_FEATURES = [
-    "log_min_dist", "v_depth_km", "cpa_valid_frac", "cog_diff_frac", "burst_compactness", "log_points",
-    "span_frac", "log_best_cpa", "has_cpa",
-]
+RISK_FEATURES = ["log_dist", "log_cpa", "closing", "cpa_time", "cog_diff", "speed", "close_course"]
+RISK_COLUMNS = ["mmsi_a", "mmsi_b", "held_out", "label", "collision_score", "first_dist_km", "forecast_km", "min_aligned_km"]
 
 
-def encounter_risk_features(scores: DataFrame, aligned: DataFrame, close_km: float = 0.05) -> DataFrame:
-    """Per-pair features, and the label: least time-aligned distance within close_km."""
-    truth = aligned.groupBy("mmsi_a", "mmsi_b").agg(F.min("aligned_dist_km").alias("min_aligned_km"))
-    df = scores.join(truth, ["mmsi_a", "mmsi_b"], "left")
+def first_contacts(signals: DataFrame, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """The earliest report pair of each vessel pair, with B moved along its course to A's report time.
+
+    Only the two reports are used, so the distance and closest point of approach
+    are those a watch officer could have known at that moment.
+    """
+    fields = [
+        "epoch_a", "epoch_b", "lat_a", "lon_a", "lat_b", "lon_b", "sog_a", "sog_b", "cog_a", "cog_b",
+        "cog_known_a", "cog_known_b", "vx_a", "vy_a", "vx_b", "vy_b",
+    ]
+    first = signals.groupBy("mmsi_a", "mmsi_b").agg(F.min(F.struct(*fields)).alias("f")).select("mmsi_a", "mmsi_b", "f.*")
+    gap = F.col("epoch_a") - F.col("epoch_b")
+    radius = F.lit(EARTH_RADIUS_KM)
+    moved = first.withColumns(
+        {
+            "lat_b": F.col("lat_b") + F.degrees(F.col("vy_b") * gap / radius),
+            "lon_b": F.col("lon_b") + F.degrees(F.col("vx_b") * gap / (radius * F.cos(F.radians("lat_b")))),
+        }
+    )
+    return add_cpa(moved.withColumn("dist_km", haversine_km("lat_a", "lon_a", "lat_b", "lon_b")), params)
+
+
+def encounter_risk_features(
+    signals: DataFrame, aligned: DataFrame, scores: DataFrame, close_km: float = 0.05, horizon_s: int = 1800
+) -> DataFrame:
+    """Features of each vessel pair at first contact, and what followed.
+
+    The label says whether the two came within `close_km` in the next
+    `horizon_s` seconds, by positions aligned in time; the first report pair itself
+    does not count. The hand-set collision score, which knows the whole
+    encounter, is carried along for comparison only.
+    """
+    first = first_contacts(signals)
+    start = first.select("mmsi_a", "mmsi_b", F.col("epoch_a").alias("_start"))
+    later = aligned.join(start, ["mmsi_a", "mmsi_b"]).filter((F.col("epoch_a") - F.col("_start")).between(1, horizon_s))
+    outcome = later.groupBy("mmsi_a", "mmsi_b").agg(F.min("aligned_dist_km").alias("min_aligned_km"))
+    df = first.join(outcome, ["mmsi_a", "mmsi_b"], "left").join(scores.select("mmsi_a", "mmsi_b", "collision_score"), ["mmsi_a", "mmsi_b"])
+    ahead = F.coalesce(F.col("t_cpa") > 0, F.lit(False))
     return df.select(
-        "mmsi_a", "mmsi_b", "collision_score", "min_dist", "min_aligned_km",
+        "mmsi_a", "mmsi_b", "collision_score", F.col("dist_km").alias("first_dist_km"), F.col("cpa_dist_km").alias("forecast_km"), "min_aligned_km",
         F.coalesce(F.col("min_aligned_km") <= close_km, F.lit(False)).cast("double").alias("label"),
-        F.log(F.col("min_dist") + 1e-3).alias("log_min_dist"),
-        "v_depth_km", "cpa_valid_frac", "cog_diff_frac", "burst_compactness",
-        F.log1p("n_points").alias("log_points"),
-        (F.col("time_span_s") / 1800.0).alias("span_frac"),
-        F.log(F.coalesce(F.col("best_cpa_km"), F.lit(1.0)) + 1e-3).alias("log_best_cpa"),
-        F.col("best_cpa_km").isNotNull().cast("double").alias("has_cpa"),
+        F.log(F.col("dist_km") + 1e-2).alias("log_dist"),
+        F.log(F.col("cpa_dist_km") + 1e-2).alias("log_cpa"),
+        ahead.cast("double").alias("closing"),
+        F.when(ahead, F.least(F.col("t_cpa") / horizon_s, F.lit(1.0))).otherwise(1.0).alias("cpa_time"),
+        (F.coalesce("cog_diff", F.lit(0.0)) / 180).alias("cog_diff"),
+        F.log1p(F.coalesce("sog_a", F.lit(0.0)) + F.coalesce("sog_b", F.lit(0.0))).alias("speed"),
+        (F.col("cpa_dist_km") <= 2 * close_km).cast("double").alias("close_course"),
         # Deterministic split by pair: 80% train, 20% held out.
         (F.pmod(F.xxhash64("mmsi_a", "mmsi_b"), F.lit(5)) == 0).alias("held_out"),
     )
@@ -107,14 +140,9 @@ def learned_encounter_risk(features: DataFrame, reg: float = 0.01) -> DataFrame:
     rate, which is returned as the probability for every pair.
     """
     train = features.filter(~F.col("held_out"))
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    n, pos = int(stats["n"] or 0), float(stats["pos"] or 0.0)
-    base = features.select(
-        "mmsi_a", "mmsi_b", "held_out", "label", "collision_score", "min_dist", "min_aligned_km",
-    )
-    if n == 0 or pos == 0 or pos == n:
-        rate = pos / n if n else 0.0
-        return base.withColumn("risk", F.lit(rate))
+    n, pos = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if pos in (0, n):
+        return features.select(*RISK_COLUMNS, F.lit(pos / n if n else 0.0).alias("risk"))
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
@@ -122,8 +150,5 @@ def learned_encounter_risk(features: DataFrame, reg: float = 0.01) -> DataFrame:
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
         ]
     )
-    model = pipe.fit(train)
-    scored = model.transform(features).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select(
-        "mmsi_a", "mmsi_b", "held_out", "label", "collision_score", "min_dist", "min_aligned_km", "risk",
-    )
+    scored = pipe.fit(train).transform(features)
+    return scored.select(*RISK_COLUMNS, vector_to_array("probability")[1].alias("risk"))

@@ -407,7 +407,7 @@ def lane_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_encounter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk model trained on pairs found within a wider, 1 km radius, so there is enough to learn from."""
+    """Risk of a close pass, forecast when two vessels first come within 1 km of each other."""
     from nearpass.operators import learning
 
     st = _stages(spark, data_dir)
@@ -416,4 +416,4 @@ def learned_encounter_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = materialize(enc.ping_pair_signals(pairs, params))
     scores = enc.pair_scores(enc.pair_summary(signals))
     aligned = ea.aligned_pair_distance(signals, st.indexed)
-    return learning.learned_encounter_risk(materialize(learning.encounter_risk_features(scores, aligned)))
+    return learning.learned_encounter_risk(materialize(learning.encounter_risk_features(signals, aligned, scores)))

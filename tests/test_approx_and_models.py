@@ -76,6 +76,21 @@ def test_lanes_assign_nearest_centre(spark, sf001):
     assert len(centres) <= 8
 
 
+def test_first_contact_uses_positions_at_one_instant(spark):
+    from nearpass.operators.learning import first_contacts
+
+    # B stands 0.6 km north when it reports, 60 s before A, and sails north at 0.005 km/s; A lies still
+    km = 1 / 111.19492664455873
+    row = dict(mmsi_a=1, mmsi_b=2, epoch_b=0, lat_a=55.0, lon_a=14.0, lat_b=55 + 0.6 * km, lon_b=14.0, sog_a=0.0, sog_b=9.7, cog_a=0.0, cog_b=0.0,
+               cog_known_a=True, cog_known_b=True, vx_a=0.0, vy_a=0.0, vx_b=0.0, vy_b=0.005)
+    rows = [row | {"epoch_a": 60}, row | {"epoch_a": 90, "lat_a": 55.1}]
+    schema = ", ".join(f"{k} {'boolean' if 'known' in k else 'long' if k[:2] in ('mm', 'ep') else 'double'}" for k in rows[0])
+    found = first_contacts(spark.createDataFrame([tuple(r.values()) for r in rows], schema)).collect()
+    assert len(found) == 1
+    assert found[0]["dist_km"] == pytest.approx(0.9, abs=1e-6)
+    assert found[0]["t_cpa"] < 0 and found[0]["cpa_dist_km"] == found[0]["dist_km"]
+
+
 def test_risk_model_scores_every_pair(spark, sf001):
     risk = q.learned_encounter_risk(spark, sf001).collect()
     assert risk
