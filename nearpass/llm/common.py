@@ -7,12 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.session import new_run_dir, read_table
 
-__all__ = ["Scratch", "batches_by_size", "free_shuffles", "join_null_safe", "read_table", "stored", "text_bytes", "thousands"]
+__all__ = ["Scratch", "batches_by_size", "free_shuffles", "join_null_safe", "numbered", "read_table", "stored", "text_bytes", "thousands"]
 
 #: Bytes of text turned into arrays at once; a longer document forms a batch of its own.
 BATCH_BYTES = 1 << 18
@@ -27,6 +27,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return Scratch(df.sparkSession, label).put(df)
 
 
+def numbered(docs: DataFrame, label: str, *order: str | Column) -> DataFrame:
+    """The stored rows with a unique number `row`, which rises in the given order if there is one.
+
+    A doc_id may be missing or shared; the number tells such rows apart, and as it
+    is stored, every later read sees the same one.
+    """
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    if order:
+        # the first number splits rows that are equal in the order over several tasks
+        rows = rows.orderBy(*order, "row").withColumn("row", F.monotonically_increasing_id())
+    return stored(rows, label)
+
+
 class Scratch:
     """Stored versions of one table that an iterative job keeps replacing."""
 

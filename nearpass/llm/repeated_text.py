@@ -13,7 +13,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.common import BATCH_BYTES, Scratch, batches_by_size, free_shuffles, stored, text_bytes, thousands
+from nearpass.llm.common import BATCH_BYTES, Scratch, batches_by_size, free_shuffles, numbered, text_bytes, thousands
 
 #: Bytes of a gram; the smallest gram of a passage is its anchor.
 GRAM = 40
@@ -22,8 +22,6 @@ FILTER_BITS = 27
 #: Stretches whose suffixes form one sorted run, and stretches per range of the merge.
 STRETCHES_PER_RUN = 2_000
 STRETCHES_PER_RANGE = 10_000
-#: Stands for a missing doc_id, which counts as an id before all others.
-NO_ID = -(1 << 63)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -141,7 +139,7 @@ def all_anchors(docs: DataFrame, span: int) -> DataFrame:
 
 
 def suspect_stretches(docs: DataFrame, span: int, anchors: Broadcast) -> DataFrame:
-    """(anchor, body, doc_id, start, windows) of the stretches whose anchor may be in the filter."""
+    """(anchor, body, row, start, windows) of the stretches whose anchor may be in the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in thousands(batches):
@@ -149,13 +147,13 @@ def suspect_stretches(docs: DataFrame, span: int, anchors: Broadcast) -> DataFra
             for _, text, start, _, count, anchor, body in _scan(text_bytes(batch.column(1)), span):
                 keep = _passes(anchors.value, anchor)
                 columns = [pa.array(x[keep]) for x in (anchor, body, ids[text], start, count)]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "body", "doc_id", "start", "windows"])
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "body", "row", "start", "windows"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "anchor long, body long, doc_id long, start long, windows long")
+    return docs.select("row", "text").mapInArrow(scan, "anchor long, body long, row long, start long, windows long")
 
 
 def stretch_bytes(docs: DataFrame, span: int, places: Broadcast) -> DataFrame:
-    """(body, doc_id, start, bytes) of the stretches for which these three may be in the filter."""
+    """(body, row, start, bytes) of the stretches for which these three may be in the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in thousands(batches):
@@ -164,9 +162,9 @@ def stretch_bytes(docs: DataFrame, span: int, places: Broadcast) -> DataFrame:
                 keep = np.flatnonzero(_passes(places.value, body, ids[text], start))
                 content = [data[a : a + n + span - 1].tobytes() for a, n in zip(at[keep], count[keep], strict=True)]
                 columns = [pa.array(x[keep]) for x in (body, ids[text], start)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["body", "doc_id", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["body", "row", "start", "bytes"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "body long, doc_id long, start long, bytes binary")
+    return docs.select("row", "text").mapInArrow(scan, "body long, row long, start long, bytes binary")
 
 
 def window_hashes(content: list[bytes], span: int) -> np.ndarray:
@@ -195,19 +193,19 @@ class Run:
 
     shared: np.ndarray
     rest: bytes
-    doc_id: list[int]
+    row: list[int]
     start: list[int]
 
 
-def sorted_windows(content: list[bytes], doc_id: np.ndarray, start: np.ndarray, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of the given stretches that pass the filter, as rows of bytes with doc_id and start, in order."""
+def sorted_windows(content: list[bytes], row: np.ndarray, start: np.ndarray, span: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of the given stretches that pass the filter, as rows of bytes with row and start, in order."""
     keep = _passes(wanted, window_hashes(content, span))
     windows = np.concatenate([sliding_window_view(np.frombuffer(c, np.uint8), span) for c in content])[keep]
     counts = np.array([len(c) - span + 1 for c in content])
     starts = np.repeat(start - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    starts, doc_ids = starts[keep], np.repeat(doc_id, counts)[keep]
-    order = np.lexsort((starts, doc_ids, windows.view(f"S{span}").ravel()))
-    return windows[order], doc_ids[order], starts[order]
+    starts, rows = starts[keep], np.repeat(row, counts)[keep]
+    order = np.lexsort((starts, rows, windows.view(f"S{span}").ravel()))
+    return windows[order], rows[order], starts[order]
 
 
 def shared_prefixes(windows: np.ndarray) -> np.ndarray:
@@ -217,18 +215,18 @@ def shared_prefixes(windows: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], lengths)).astype(np.int32)[: len(windows)]
 
 
-def front_code(windows: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> Run:
+def front_code(windows: np.ndarray, row: np.ndarray, start: np.ndarray) -> Run:
     shared = shared_prefixes(windows)
     rest = windows[np.arange(windows.shape[1]) >= shared[:, None]].tobytes()
-    return Run(shared, rest, doc_id.tolist(), start.tolist())
+    return Run(shared, rest, row.tolist(), start.tolist())
 
 
 def merge_suffixes(runs: list[Run], span: int) -> Iterator[tuple[int, int, int]]:
-    """Merge front-coded runs; yields (prefix shared with the predecessor, doc_id, start) in sorted order.
+    """Merge front-coded runs; yields (prefix shared with the predecessor, row, start) in sorted order.
 
     A loser tree whose players know how much they share with the last winner: the
     one that shares more is smaller, and only on a tie are bytes compared, from
-    the shared length on. Equal suffixes follow each other by doc_id and start.
+    the shared length on. Equal suffixes follow each other by row and start.
     """
     k = len(runs)
     texts, places, offsets = [b""] * k, [0] * k, [0] * k
@@ -254,7 +252,7 @@ def merge_suffixes(runs: list[Run], span: int) -> Iterator[tuple[int, int, int]]
             return a, b
         common = common_prefix(texts[a], texts[b], shared[a])
         if common == span:
-            x, y = ((runs[r].doc_id[places[r]], runs[r].start[places[r]]) for r in (a, b))
+            x, y = ((runs[r].row[places[r]], runs[r].start[places[r]]) for r in (a, b))
             a, b = (a, b) if x <= y else (b, a)
         elif texts[a][common] > texts[b][common]:
             a, b = b, a
@@ -276,14 +274,14 @@ def merge_suffixes(runs: list[Run], span: int) -> Iterator[tuple[int, int, int]]
         advance(run)
         winner = max(winner, replay(run))
     while k and shared[winner] >= 0:
-        yield shared[winner], runs[winner].doc_id[places[winner]], runs[winner].start[places[winner]]
+        yield shared[winner], runs[winner].row[places[winner]], runs[winner].start[places[winner]]
         places[winner] += 1
         advance(winner)
         winner = replay(winner)
 
 
-def repeated_windows(contested: DataFrame, span: int) -> DataFrame:
-    """(doc_id, start) of every window of the given stretches that has an equal before it.
+def repeated_windows(contested: DataFrame, span: int, scratch: Scratch) -> DataFrame:
+    """(row, start) of every window of the given stretches, the last table of `scratch`, that has an equal before it.
 
     Windows whose hash is unique cannot have one and are left out first. Each task sorts the suffixes of its stretches, settles equals among
     themselves, and sends the first of each, front-coded, to the task that
@@ -307,7 +305,7 @@ def repeated_windows(contested: DataFrame, span: int) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, STRETCHES_PER_RUN):
                 part = batch.slice(first, STRETCHES_PER_RUN)
-                ids, starts = (part.column(c).to_numpy() for c in ("doc_id", "start"))
+                ids, starts = (part.column(c).to_numpy() for c in ("row", "start"))
                 windows, ids, starts = sorted_windows(part.column("bytes").to_pylist(), ids, starts, span, repeated.value)
                 again = shared_prefixes(windows) == span
                 rows = [(-1, Run(np.zeros(0, np.int32), b"", ids[again].tolist(), starts[again].tolist()))]
@@ -319,26 +317,28 @@ def repeated_windows(contested: DataFrame, span: int) -> DataFrame:
                         pa.array([r for r, _ in rows], pa.int32()),
                         pa.array([run.shared.astype("<i4").tobytes() for _, run in rows], pa.binary()),
                         pa.array([run.rest for _, run in rows], pa.binary()),
-                        pa.array([run.doc_id for _, run in rows], pa.list_(pa.int64())),
+                        pa.array([run.row for _, run in rows], pa.list_(pa.int64())),
                         pa.array([run.start for _, run in rows], pa.list_(pa.int64())),
                     ],
-                    names=["range", "shared", "rest", "doc_ids", "starts"],
+                    names=["range", "shared", "rest", "rows", "starts"],
                 )
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [table.column(c).to_pylist() for c in ("shared", "rest", "doc_ids", "starts")]
+        columns = [table.column(c).to_pylist() for c in ("shared", "rest", "rows", "starts")]
         runs = [Run(np.frombuffer(shared, "<i4"), rest, ids, starts) for shared, rest, ids, starts in zip(*columns, strict=True)]
-        found = [(doc_id, start) for shared, doc_id, start in merge_suffixes(runs, span) if shared == span]
-        return pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "start": pa.array([s for _, s in found], pa.int64())})
+        found = [(row, start) for shared, row, start in merge_suffixes(runs, span) if shared == span]
+        return pa.table({"row": pa.array([d for d, _ in found], pa.int64()), "start": pa.array([s for _, s in found], pa.int64())})
 
-    kind = "range int, shared binary, rest binary, doc_ids array<long>, starts array<long>"
-    runs = stored(contested.select("doc_id", "start", "bytes").mapInArrow(sort, kind), "suffix-runs")
-    settled = runs.where("range < 0").select(F.explode(F.arrays_zip("doc_ids", "starts")).alias("i")).select(F.col("i.doc_ids").alias("doc_id"), F.col("i.starts").alias("start"))
-    return settled.union(runs.where("range >= 0").groupBy("range").applyInArrow(merge, "doc_id long, start long"))
+    kind = "range int, shared binary, rest binary, rows array<long>, starts array<long>"
+    runs = scratch.put(contested.select("row", "start", "bytes").mapInArrow(sort, kind))
+    scratch.drop_before_last()
+    free_shuffles(contested.sparkSession)
+    settled = runs.where("range < 0").select(F.explode(F.arrays_zip("rows", "starts")).alias("i")).select(F.col("i.rows").alias("row"), F.col("i.starts").alias("start"))
+    return settled.union(runs.where("range >= 0").groupBy("range").applyInArrow(merge, "row long, start long"))
 
 
 def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
-    """(doc_id, first, last) of byte ranges that repeat earlier text; together they cover all of it.
+    """(row, first, last) of byte ranges that repeat earlier text; together they cover all of it.
 
     Only stretches whose anchor occurs twice can repeat anything. Equal stretches
     are settled by the minimum of their places. What is left are stretches that
@@ -348,22 +348,24 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "repeated-text")
     anchors = all_anchors(docs, span).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     suspects = scratch.put(suspect_stretches(docs, span, _filter_of(anchors)))
-    place = F.min(F.struct("doc_id", "start")).alias("place")
+    place = F.min(F.struct("row", "start")).alias("place")
     free_shuffles(docs.sparkSession)
     bodies = scratch.put(suspects.groupBy("anchor", "body").agg(place, F.count("*").alias("n")))
-    copies = suspects.join(bodies.where("n > 1"), ["anchor", "body"]).where("doc_id <> place.doc_id or start <> place.start")
-    copied = scratch.put(copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + span - 1).alias("last")))
+    copies = suspects.join(bodies.where("n > 1"), ["anchor", "body"]).where("row <> place.row or start <> place.start")
+    copied = scratch.put(copies.select("row", F.col("start").alias("first"), (F.col("start") + F.col("windows") + span - 1).alias("last")))
     scratch.drop(1)
     free_shuffles(docs.sparkSession)
 
     several = bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1").select("anchor")
-    firsts = scratch.put(bodies.join(several, "anchor").select("body", "place.doc_id", "place.start"))
+    firsts = scratch.put(bodies.join(several, "anchor").select("body", "place.row", "place.start"))
     scratch.drop(2)
     free_shuffles(docs.sparkSession)
-    contested = scratch.put(stretch_bytes(docs, span, _filter_of(firsts)).join(firsts, ["body", "doc_id", "start"], "left_semi"))
+    contested = scratch.put(stretch_bytes(docs, span, _filter_of(firsts)).join(firsts, ["body", "row", "start"], "left_semi"))
+    scratch.drop_before_last()
     free_shuffles(docs.sparkSession)
-    windows = repeated_windows(contested, span).select("doc_id", F.col("start").alias("first"), (F.col("start") + span).alias("last"))
+    windows = repeated_windows(contested, span, scratch).select("row", F.col("start").alias("first"), (F.col("start") + span).alias("last"))
     repeats = copied.union(scratch.put(windows))
+    scratch.drop_before_last()
     free_shuffles(docs.sparkSession)
     return repeats
 
@@ -385,13 +387,14 @@ def remove_repeated_text(docs: DataFrame, span: int = 100) -> DataFrame:
     A byte goes if it lies in a string of `span` bytes that also starts earlier:
     in a document with a smaller doc_id or earlier in its own. Texts are compared as UTF-8
     and never across documents, so a cut may fall inside a character. Null is
-    empty, and a missing doc_id comes before all others. Rows that share a doc_id are
-    versions of one document: what stands at the same place in both stays.
+    empty, and a missing doc_id comes before all others. Rows that share a doc_id or
+    lack one are separate documents, in any order among themselves.
     """
     if span < GRAM:
         raise ValueError(f"a repeated string has at least {GRAM} bytes")
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
-    spans = repeated_spans(docs, span).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    docs = numbered(docs.select(F.col("doc_id").cast("long"), "text"), "documents-in-order", "doc_id")
+    free_shuffles(docs.sparkSession)
+    spans = repeated_spans(docs, span).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -405,5 +408,5 @@ def remove_repeated_text(docs: DataFrame, span: int = 100) -> DataFrame:
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    cleaned = docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    found = docs.join(spans, "row", "left").select("doc_id", "text", "spans")
+    return found.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

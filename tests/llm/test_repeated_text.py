@@ -43,3 +43,15 @@ def test_missing_and_shared_ids_and_an_empty_table(spark):
     assert remove_repeated_text(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="at least"):
         remove_repeated_text(docs, 10)
+
+
+@pytest.mark.parametrize("doc_id", [None, 4])
+def test_rows_of_one_id_only_lose_what_they_repeat_themselves(spark, doc_id):
+    """A passage stands at different places of two texts: one keeps it, and neither loses anything else."""
+    passage = prose(1, 60)
+    texts = [f"{passage} {prose(2, 300)}", f"{prose(3, 150)} {passage}"]
+    docs = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed, bytes(r.kept)) for r in remove_repeated_text(docs).collect())
+    orders = [list(zip(order, brute_force(order), strict=True)) for order in (texts, texts[::-1])]
+    expected = [sorted((len(t.encode()), len(t.encode()) - len(kept), kept) for t, (kept, _) in order) for order in orders]
+    assert got in expected
