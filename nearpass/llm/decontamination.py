@@ -11,7 +11,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearpass.llm.common import batches_by_size, join_null_safe, stored, text_bytes
+from nearpass.llm.common import batches_by_size, numbered, stored, text_bytes
 
 #: Words of a hashed gram; a passage's fingerprint is the smallest of its grams' hashes.
 GRAM_WORDS = 5
@@ -191,6 +191,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
-    """The documents that share no passage with the benchmark; rows that share a doc_id stay or go together."""
-    found = find_contamination(docs, benchmark, span).where("contaminated").select("doc_id").distinct()
-    return join_null_safe(docs, found, ["doc_id"], "left_anti")
+    """The documents that share no passage with the benchmark; each row is judged by its own text, whatever its doc_id."""
+    rows = numbered(docs, "documents-to-scan")
+    scanned = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), benchmark, span)
+    found = scanned.where("contaminated").select(F.col("doc_id").alias("row"))
+    return rows.join(found, "row", "left_anti").select(*docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from nearpass.llm.common import join_null_safe, stored, text_bytes
+from nearpass.llm.common import stored, text_bytes, thousands
 
 STATISTICS = (
     "log_bytes", "upper", "digits", "sentence_marks", "other_marks", "blanks", "line_breaks", "non_ascii",
@@ -165,6 +165,14 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def learn(stats: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Fit on the (doc_id, stats) rows that have a label and are not held out; None if there are none."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("label"))
+    training = stats.join(known.where(~held_out(F.col("doc_id"))), "doc_id").select("stats", "label", (fold == 3).alias("calibrate"))
+    return fit(stored(training, "quality-training"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """(doc_id, held_out, score, predicted) of every document.
 
@@ -175,15 +183,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     against a document and every score is 1.
     """
     stats = stored(document_statistics(docs), "quality-statistics")
-    fold = F.crc32(F.col("doc_id").cast("string")) % 4
-    known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), F.col("quality").cast("double").alias("label"))
-    training = stats.join(known.where(~held_out(F.col("doc_id"))), "doc_id").select("stats", "label", (fold == 3).alias("calibrate"))
-    model = fit(stored(training, "quality-training"))
+    model = learn(stats, labels)
     scored = _map_stats(stats, model.score) if model else stats.withColumn("score", F.lit(1.0))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents not rejected; rows that share a doc_id go if one of their texts does."""
-    rejected = score_quality(docs, labels, threshold).where("predicted = 0").select("doc_id").distinct()
-    return join_null_safe(docs, rejected, ["doc_id"], "left_anti")
+    """The documents not rejected; each row is judged by its own text, whatever its doc_id."""
+    model = learn(document_statistics(docs), labels)
+    if model is None:
+        return docs
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in thousands(batches):
+            stats = np.array([statistics(t) for t in text_bytes(batch.column(text))])
+            yield batch.filter(pa.array(model.score(stats) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

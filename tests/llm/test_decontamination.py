@@ -65,3 +65,11 @@ def test_filter_keeps_clean_documents_and_columns(spark, case):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in enumerate(brute_force(texts, items)) if not r[1]}
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert decontaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+@pytest.mark.parametrize("doc_id", [None, 4])
+def test_filter_judges_rows_of_one_id_separately(spark, doc_id):
+    passage, clean = prose(1, 14), prose(2, 30)
+    docs = spark.createDataFrame([(doc_id, f"{passage} {clean}"), (doc_id, clean)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage)], "item_id int, text string")
+    assert [tuple(r) for r in decontaminated(docs, benchmark).collect()] == [(doc_id, clean)]

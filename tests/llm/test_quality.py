@@ -19,6 +19,15 @@ def test_held_out_accuracy_and_range(spark):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.predicted}
 
 
+def test_rows_of_one_id_are_judged_separately(spark):
+    texts = [prose(i, 40) if i % 2 else prose(i, 40).replace(" ", " | ") for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    good, bad = prose(901, 40), prose(902, 40).replace(" ", " | ")
+    more = spark.createDataFrame([(i, t) for i in (None, 1000) for t in (good, bad)], "doc_id long, text string")
+    kept = good_documents(documents(spark, texts).select("doc_id", "text").union(more), labels)
+    assert {(r.doc_id, r.text) for r in kept.where("doc_id is null or doc_id = 1000").collect()} == {(None, good), (1000, good)}
+
+
 def test_without_labels_or_documents(spark):
     docs = documents(spark, ["a b", None])
     labels = spark.createDataFrame([], "doc_id long, quality int")
