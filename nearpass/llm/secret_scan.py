@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from nearpass.llm.common import stored
 
-#: Runs of at least 16 characters of keys, hashes and encodings, with a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9_+/=\-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+#: Runs of at least 16 characters of keys, hashes and encodings.
+RUN = re.compile(r"[A-Za-z0-9_+/=\-]{16,}")
+#: A name and the sign that assigns to it or, as in a header, names what follows.
+ASSIGNMENT = re.compile(r"""(?<![\w-])([\w-]++)["'\]]*+[ \t]*+(?:=>|:=|[:=])\s*+(?:(?i:bearer|basic)[ \t]++)?+""")
+CREDENTIAL = re.compile(r"pass|pwd|secret|token|key|credential|auth(?!ors?$)", re.IGNORECASE)
+#: A value in quotes, or one without up to a blank or a mark that closes or separates values.
+QUOTED = re.compile(r"""(["'`])((?:(?!\1)[^\\\n]|\\.)++)\1""")
+BARE = re.compile(r"""[^\s"'`,;&<>(){}\[\]]+""")
+#: The rest of a line that begins with the assignment, as in settings files: any character may belong to the value.
+LINE_START = re.compile(r"[ \t]*(?:(?:export|set|-)[ \t]+)?[\"']?")
+LINE_REST = re.compile(r"[^\r\n]*[^\s,;]")
 WORDS = re.compile(r"[^\W\d_]+")
 #: Characters looked at on either side for neighbouring words.
 NEAR = 48
@@ -30,6 +38,37 @@ BEFORE, AFTER, PATH = 32, 8, 8
 FINDING = "doc_id long, start long, candidate string, path string, before string, after string"
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Places of all long runs and of all values assigned to the name of a credential, of any length and characters.
+
+    They may overlap where it is open how far a value goes. Of assignments within one value
+    without quotes, the first and the last count, so the places stay few in any text.
+    """
+    spans = {m.span() for m in RUN.finditer(text)}
+    outer_end, inner, seen, line, opened = 0, None, 0, 0, -1
+    for m in ASSIGNMENT.finditer(text):
+        if not CREDENTIAL.search(m[1]):
+            continue
+        at = m.end()
+        line, seen = max(line, text.rfind("\n", seen, m.start()) + 1), m.start()
+        if quoted := QUOTED.match(text, at):
+            spans.add(quoted.span(2))
+            continue
+        if at < outer_end:
+            inner = at, outer_end
+        elif bare := BARE.match(text, at + (text[at : at + 1] in ("'", '"', "`"))):
+            if inner:
+                spans.add(inner)
+            spans.add(bare.span())
+            outer_end, inner = bare.end(), None
+        if line != opened and "\n" not in m[0] and LINE_START.fullmatch(text, line, m.start()) and (rest := LINE_REST.match(text, at)):
+            spans.add(rest.span())
+        opened = line
+    if inner:
+        spans.add(inner)
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every candidate in the whole texts, with its place in characters, its path and the text around it."""
 
@@ -38,10 +77,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             rows = []
             for doc_id, where, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
                 text = text.as_py() or ""
-                for m in CANDIDATE.finditer(text):
-                    if DIGIT.search(m[0]):
-                        a, b = m.span()
-                        rows.append((doc_id, a, m[0], where, text[max(0, a - NEAR) : a], text[b : b + NEAR]))
+                for a, b in candidate_spans(text):
+                    rows.append((doc_id, a, text[a:b], where, text[max(0, a - NEAR) : a], text[b : b + NEAR]))
             kinds = (pa.int64(), pa.int64(), *[pa.string()] * 4)
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in FINDING.split(", ")])

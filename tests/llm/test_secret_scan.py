@@ -1,6 +1,8 @@
 import hashlib
 
-from nearpass.llm.secret_scan import find_candidates, scan_secrets
+import pytest
+
+from nearpass.llm.secret_scan import candidate_spans, find_candidates, scan_secrets
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -23,3 +25,22 @@ def test_labels_of_one_kind_rule_nothing_out(spark):
     labelled = find_candidates(docs).selectExpr("*", "1 as label")
     assert [r.is_secret for r in scan_secrets(docs, labelled).collect()] == [True]
     assert scan_secrets(docs.limit(0), labelled).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        ("see ABCDEFGHIJKLMNOPQRST here", "ABCDEFGHIJKLMNOPQRST"),
+        ('password = "hunter"', "hunter"),
+        ("{'db_password': 'a.b!c$d@e f'}", "a.b!c$d@e f"),
+        ("x\nexport API_KEY=ab.1$(c,d\ny", "ab.1$(c,d"),
+        ("passphrase: four plain little words\n", "four plain little words"),
+        ("call(user=me, pwd=s3.t!, n=1)", "s3.t!"),
+        ("at key=https://a.b/?token=s3.t! now", "s3.t!"),
+        ("Authorization: Bearer ab.cd.ef", "ab.cd.ef"),
+        ('secret = "say \\"hi\\" twice"', 'say \\"hi\\" twice'),
+    ],
+)
+def test_credentials_of_any_form_are_candidates(text, secret):
+    """All credentials here are made up for the test."""
+    assert secret in [text[a:b] for a, b in candidate_spans(text)]
