@@ -113,15 +113,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     Documents whose fingerprints differ in at most `max_distance` bits are linked;
     component_id is the smallest doc_id reachable over links. Texts without words
     have fingerprint zero and are linked like any other. Rows that share a doc_id
-    count as one document that has each of their texts. A row without doc_id gets the
-    component of its text's other copies, or null.
+    count as one document that has each of their texts. Rows without doc_id link
+    others too; a component of nothing but such rows has a null component_id.
     """
     prints = stored(fingerprints(docs, shingle_words), "simhash-prints")
-    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash-distinct")
-    shared_ids = prints.groupBy("doc_id").agg(F.min("bits").alias("lo"), F.max("bits").alias("hi")).where("lo <> hi").select("doc_id")
-    several = prints.join(shared_ids, "doc_id").join(distinct, "bits").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    components = connected_components(close_pairs(distinct, max_distance).union(several))
-    labels = distinct.join(components, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
+    # the graph's nodes are the fingerprints themselves, which are never null
+    distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "simhash-distinct")
+    shared_ids = prints.groupBy("doc_id").agg(F.min("bits").alias("lo"), F.max("bits").alias("hi")).where("lo <> hi and doc_id is not null")
+    several = prints.join(shared_ids, "doc_id").select(F.col("lo").alias("a"), F.col("bits").alias("b"))
+    links = close_pairs(distinct.select("bits", F.col("bits").alias("node")), max_distance).union(several)
+    components = connected_components(links).withColumnRenamed("node", "bits")
+    members = stored(distinct.join(components, "bits", "left").select("bits", "least", F.coalesce("component", "bits").alias("component")), "simhash-members")
+    smallest = members.groupBy("component").agg(F.min("least").alias("component_id"))
+    labels = members.join(smallest, "component").select("bits", "component_id")
     return prints.join(labels, "bits").select("doc_id", unsigned_hex("bits").alias("fingerprint"), "component_id")
 
 

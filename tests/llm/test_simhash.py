@@ -71,3 +71,15 @@ def test_rows_that_share_an_id_or_lack_one(spark):
     rows = [(1, "a b c d e"), (1, "v w x y z"), (2, "v w x y z"), (None, "a b c d e"), (None, "q r s t u")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in got) == [(-1, -1), (-1, 1), (1, 1), (1, 1), (2, 1)]
+
+
+def signed(bits):
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def test_rows_without_an_id_link_others(spark, monkeypatch):
+    """Two documents 8 bits apart are connected only by a row without doc_id in between."""
+    prints = spark.createDataFrame([(1, 0), (None, 0b1111), (2, 0b11111111), (None, signed(0xFFFF << 48))], "doc_id long, bits long")
+    monkeypatch.setattr("nearpass.llm.simhash.fingerprints", lambda docs, shingle_words: docs)
+    got = near_duplicates(prints).collect()
+    assert {(r.doc_id, r.fingerprint[-2:], r.component_id) for r in got} == {(1, "00", 1), (None, "0f", 1), (2, "ff", 1), (None, "00", None)}
