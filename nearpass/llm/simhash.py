@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearpass.llm.common import stored, text_bytes, unsigned_hex
+from nearpass.llm.common import numbered, stored, text_bytes, unsigned_hex
 from nearpass.llm.components import connected_components
 
 #: Blocks that a fingerprint is cut into beyond the allowed distance. Fingerprints within the
@@ -130,6 +130,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents that are the first of their component; rows without doc_id stay."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that are the first of their component, one row each.
+
+    Every row counts as a document of its own, whatever its doc_id; those without one come last.
+    """
+    rows = numbered(docs, "documents-to-compare", F.col("doc_id").asc_nulls_last())
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words, max_distance)
+    later = found.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(later, "row", "left_anti").select(*docs.columns)

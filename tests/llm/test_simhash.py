@@ -83,3 +83,10 @@ def test_rows_without_an_id_link_others(spark, monkeypatch):
     monkeypatch.setattr("nearpass.llm.simhash.fingerprints", lambda docs, shingle_words: docs)
     got = near_duplicates(prints).collect()
     assert {(r.doc_id, r.fingerprint[-2:], r.component_id) for r in got} == {(1, "00", 1), (None, "0f", 1), (2, "ff", 1), (None, "00", None)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows and copies without doc_id go; another text under the same id stays."""
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (1, "v w x y z"), (None, "a b c d e"), (None, "q r s t u"), (None, "q r s t u")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in kept) == [(-1, "q r s t u"), (1, "a b c d e"), (1, "v w x y z")]
