@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearpass.llm import decontamination, embedding_dedup, mixing, quality, repeated_text, sharding, simhash, token_files, web_archive
+from nearpass.llm import common_lines, decontamination, embedding_dedup, lexical_search, mixing, quality, repeated_text, sharding, simhash, token_files, web_archive
 from nearpass.llm.common import read_table
 from nearpass.session import new_run_dir
 
@@ -74,3 +74,14 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occurred before."""
     cleaned = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def text_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that at least five documents share."""
+    cleaned = common_lines.without_common_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
