@@ -2,9 +2,8 @@
 
 Areas are circles with a validity period. Each area is indexed by the coarse
 grid cells its circle touches; reports join on their own coarse cell, so a
-report is only tested against the few areas near it. The area index is
-broadcast only after its size is checked (`max_broadcast_cells`); a larger
-index goes through a shuffled equi-join instead.
+report is only tested against the few areas near it. How the index is joined
+is left to the optimizer, which broadcasts it only while it is small.
 """
 
 from __future__ import annotations

@@ -20,6 +20,10 @@ from nearpass.functions.rules import present, valid_mmsi, valid_position
 from nearpass.functions.text import contains_any, strip_padding
 from nearpass.functions.timeparse import epoch_seconds, parse_report_time
 
+#: Columns that the cleaning rules look at.
+CLEANING_COLUMNS = [
+    "ts", "mmsi", "latitude", "longitude", "sog", "cog", "type_of_mobile", "navigational_status", "name", "file_id",
+]
 AREA_PING_COLUMNS = [
     "mmsi", "ts", "latitude", "longitude", "sog", "cog", "navigational_status", "name", "file_id",
 ]
@@ -94,13 +98,19 @@ def moving_reports(pings: DataFrame, rules: CleaningRules = DEFAULT_RULES, circl
         cond = cond & (F.col("ts") >= F.to_timestamp(F.lit(rules.period_start)))
     if rules.period_end is not None:
         cond = cond & (F.col("ts") < F.to_timestamp(F.lit(rules.period_end)))
-    if "event_day" in df.columns:
-        day = F.col("event_day")
-        if rules.period_start is not None:
-            cond = cond & (day >= F.to_date(F.lit(rules.period_start)))
-        if rules.period_end is not None:
-            cond = cond & (day <= F.to_date(F.lit(rules.period_end)))
-    return df.filter(cond).select(*AREA_PING_COLUMNS)
+    return on_period_days(df, rules).filter(cond).select(*AREA_PING_COLUMNS)
+
+
+def on_period_days(reports: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The reports of days that the rules' period touches; of a table stored by `event_day`, no other day is read."""
+    if "event_day" not in reports.columns:
+        return reports
+    if rules.period_start is not None:
+        reports = reports.filter(F.col("event_day") >= F.to_date(F.to_timestamp(F.lit(rules.period_start))))
+    if rules.period_end is not None:
+        last_instant = F.to_timestamp(F.lit(rules.period_end)) - F.expr("interval 1 microsecond")
+        reports = reports.filter(F.col("event_day") <= F.to_date(last_instant))
+    return reports
 
 
 VALIDATION_RULES = [

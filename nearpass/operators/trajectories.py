@@ -1,8 +1,7 @@
 """Tracks of the vessels around each incident, and what a map of them needs.
 
-Incidents are few (a top-k list), so they are broadcast to the clean track
-table. A caller whose incidents are not bounded passes `max_broadcast=None`
-and leaves the kind of join to the optimizer.
+A caller that wants only the best incidents says how many: that list is cut to so many rows and
+broadcast. All incidents together have no bound, so the optimizer chooses how to join them.
 """
 
 from __future__ import annotations
@@ -15,30 +14,27 @@ from nearpass.functions.geo import web_mercator_xy
 TRAJECTORY_COLUMNS = ["rank", "mmsi", "ts", "latitude", "longitude", "sog", "cog", "name"]
 
 
-def incident_trajectories(
-    clean: DataFrame, incidents: DataFrame, half_window_s: int = 600, max_broadcast: int | None = 1000
-) -> DataFrame:
-    """Clean reports of both vessels within ±half_window_s of each incident (inclusive).
+def best_incidents(incidents: DataFrame, top: int | None) -> DataFrame:
+    """The `top` first incidents, at most so many rows and thus fit to broadcast; None takes all, without a hint."""
+    return incidents if top is None else F.broadcast(incidents.filter(F.col("rank") <= top).limit(top))
 
-    `max_broadcast` is the proven upper bound on incident rows (a top-k list);
-    pass None when the incidents are not bounded, to use a shuffled join.
-    """
-    sides = incidents.select(
+
+def incident_trajectories(clean: DataFrame, incidents: DataFrame, half_window_s: int = 600, top: int | None = None) -> DataFrame:
+    """Clean reports of both vessels within ±half_window_s of each incident (inclusive), or of the `top` first ones."""
+    sides = best_incidents(incidents, top).select(
         "rank",
         F.explode(F.array("mmsi1", "mmsi2")).alias("mmsi"),
         F.unix_seconds("collision_time").alias("_c"),
     )
-    if max_broadcast is not None:
-        sides = F.broadcast(sides)
     joined = clean.join(sides, on="mmsi", how="inner").filter(
         F.col("epoch_s").between(F.col("_c") - half_window_s, F.col("_c") + half_window_s)
     )
     return joined.select(*TRAJECTORY_COLUMNS).orderBy("rank", "mmsi", "ts")
 
 
-def trajectory_phases(trajectories: DataFrame, incidents: DataFrame) -> DataFrame:
+def trajectory_phases(trajectories: DataFrame, incidents: DataFrame, top: int | None = None) -> DataFrame:
     """Label each point `approach` (at or before the incident time) or `departure`."""
-    times = F.broadcast(incidents.select("rank", "collision_time"))
+    times = best_incidents(incidents, top).select("rank", "collision_time")
     joined = trajectories.join(times, on="rank", how="inner")
     phase = F.when(F.col("ts") <= F.col("collision_time"), F.lit("approach")).otherwise(F.lit("departure"))
     return joined.select(*TRAJECTORY_COLUMNS, phase.alias("phase")).orderBy("rank", "mmsi", "ts")

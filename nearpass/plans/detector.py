@@ -1,11 +1,11 @@
-"""The collision detector as one lazy plan, from raw reports to ranked incidents.
+"""The collision detector, from raw reports to ranked incidents.
 
 raw reports → study-area filter → track steps / jump rule → one report per
 30 s → detector input → proximity self-join → matched pairs with CPA and
 signals → per-pair summary → score → gates → rank → incident records.
 
-Nothing here collects or caches; every stage is a DataFrame the caller can
-inspect, write or extend. `scope` runs the whole chain independently per
+Every stage is a DataFrame the caller can inspect, write or extend; those that several
+later stages read are stored when first needed. `scope` runs the whole chain independently per
 group (per watch area, say) in the same job.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES, Circle, CleaningRules, DetectorParams
 from nearpass.operators import encounters as enc
-from nearpass.operators.filters import area_pings
+from nearpass.operators.filters import area_pings, on_period_days
 from nearpass.operators.proximity import indexed_pings, proximity_pairs
 from nearpass.operators.tracks import clean_pings, track_steps, with_epoch
 from nearpass.session import materialize
@@ -103,7 +103,11 @@ def collision_stages(
     circle: Circle | None = None,
     materialized: bool = True,
 ) -> CollisionStages:
-    """Every intermediate table of the detector over one set of raw reports."""
+    """Every intermediate table of the detector over one set of raw reports.
+
+    Of reports stored by day, days outside the rules' period are neither searched nor counted.
+    """
+    pings = on_period_days(pings, rules)
     return stages_from_area(pings, area_pings(pings, rules, circle), rules, params, materialized=materialized)
 
 

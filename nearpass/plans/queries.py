@@ -1,8 +1,8 @@
 """Entry points of the published tables: each takes (spark, data_dir) and returns a DataFrame.
 
 `data_dir` is a folder holding the Parquet tables `pings`, `ping_files` and
-`watch_areas`. The functions only build lazy plans (the few jobs that must
-store state write under the session's shared checkpoint folder).
+`watch_areas`. Stages that several later ones read, and tables that a job maintains, are written under
+the session's shared checkpoint folder while the result is put together.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ from nearpass.sources import csv_feed, positions
 from nearpass.streaming.vessel_table import VesselTable
 
 
-#: Columns that the cleaning rules look at.
-CLEANING_COLUMNS = [
-    "ts", "mmsi", "latitude", "longitude", "sog", "cog", "type_of_mobile", "navigational_status", "name", "file_id",
-]
 CSV_FEED_COLUMNS = [
     "ts", "event_day", "mmsi", "latitude", "longitude", "sog", "cog", "type_of_mobile", "navigational_status", "name",
     "file_id",
@@ -159,7 +155,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _winner_and_tracks(spark: SparkSession, data_dir: str):
     st = _stages(spark, data_dir)
     incidents = materialize(enc.top_incidents(st.qualified, 1))
-    return st, incidents, trajectories.incident_trajectories(st.clean, incidents, max_broadcast=1)
+    return st, incidents, trajectories.incident_trajectories(st.clean, incidents, top=1)
 
 
 def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,12 +164,12 @@ def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trajectory_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     _, incidents, tracks = _winner_and_tracks(spark, data_dir)
-    return trajectories.trajectory_phases(tracks, incidents)
+    return trajectories.trajectory_phases(tracks, incidents, top=1)
 
 
 def trajectory_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     _, incidents, tracks = _winner_and_tracks(spark, data_dir)
-    return trajectories.trajectory_endpoints(trajectories.trajectory_phases(tracks, incidents))
+    return trajectories.trajectory_endpoints(trajectories.trajectory_phases(tracks, incidents, top=1))
 
 
 def trajectory_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +194,8 @@ def encounter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the pings table and of the CSV feed as one table, with parsed report times."""
-    pings = filters.with_report_time(_pings(spark, data_dir)).select(*CLEANING_COLUMNS)
-    return pings.unionByName(ingest_csv_feed(spark, data_dir).select(*CLEANING_COLUMNS))
+    pings = filters.with_report_time(_pings(spark, data_dir)).select(*filters.CLEANING_COLUMNS)
+    return pings.unionByName(ingest_csv_feed(spark, data_dir).select(*filters.CLEANING_COLUMNS))
 
 
 def pair_meeting_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def run_collision_report(
     lines = report.orderBy("line_no").select(F.concat_ws(": ", "label", "value").alias("value"))
     # Ten lines at most: one small file.
     lines.coalesce(1).write.mode("overwrite").text(f"{output_dir}/report")
-    incident_trajectories(stages.clean, winner, params.trajectory_half_window_s, max_broadcast=1).write.mode(
+    incident_trajectories(stages.clean, winner, params.trajectory_half_window_s, top=1).write.mode(
         "overwrite"
     ).parquet(f"{output_dir}/trajectories")
     return ReportRun(report, counts, output_dir, stages)

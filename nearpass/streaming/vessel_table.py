@@ -6,38 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearpass.operators.vessels import latest_vessel_static, merge_vessel_static, vessel_static_state
 from nearpass.streaming.deliveries import run_deliveries
+from nearpass.streaming.versions import VersionedTable
 
 
 class VesselTable:
-    """Latest static data per vessel under `root`, one complete version per merged batch.
-
-    Readers see the newest complete version while the next one is written. A
-    replayed batch starts from the version before it and writes the same rows again.
-    """
+    """Latest static data per vessel under `root`, one complete version per merged batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def _versions(self) -> list[int]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(path):
-            return []
-        folders = [f.getPath() for f in files.listStatus(path)]
-        complete = [p for p in folders if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-        return sorted(int(p.getName().removeprefix("batch=")) for p in complete)
+        self.table = VersionedTable(spark, root)
 
     def merge(self, reports: DataFrame, batch_id: int) -> None:
         """Fold a delivery in: per field the value with the latest report time stays."""
         state = vessel_static_state(reports)
-        earlier = [v for v in self._versions() if v < batch_id]
-        if earlier:
-            state = merge_vessel_static(self.spark.read.schema(state.schema).parquet(f"{self.root}/batch={earlier[-1]}"), state)
-        state.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        earlier = self.table.read(before=batch_id)
+        self.table.write(state if earlier is None else merge_vessel_static(earlier, state), batch_id)
 
     def vessels(self) -> DataFrame:
         """One row per vessel with each field's latest known value."""
-        return latest_vessel_static(self.spark.read.parquet(f"{self.root}/batch={self._versions()[-1]}"))
+        return latest_vessel_static(self.table.read())
 
 
 def maintain_vessels(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int = 1) -> VesselTable:
