@@ -61,7 +61,9 @@ def without_common_lines(docs: DataFrame, min_documents: int = 5, min_length: in
     lines = stored(shared_line_places(rows, min_length), "long-lines")
     last = F.max(F.struct("doc_id", "row")).alias("last")
     common = lines.groupBy("key").agg(F.count("*").alias("documents"), last).where(F.col("documents") >= min_documents)
-    dropped = lines.join(common.select("key", F.col("last.row").alias("keeper")), "key").where("row <> keeper")
+    # stored, so that the join gets its rows by a shuffle of its own, whose hot keys Spark can split
+    common = stored(common.select("key", F.col("last.row").alias("keeper")), "common-lines")
+    dropped = lines.join(common, "key").where("row <> keeper")
     dropped = dropped.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("dropped"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
