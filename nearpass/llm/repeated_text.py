@@ -22,6 +22,10 @@ FILTER_BITS = 27
 #: Stretches whose suffixes form one sorted run, and stretches per range of the merge.
 STRETCHES_PER_RUN = 2_000
 STRETCHES_PER_RANGE = 10_000
+#: Rounds of the merge at least, and ranges of one round at most. Each round exchanges its share of the
+#: suffixes, so only that share is on disk at once, and its bounds fit the driver.
+ROUNDS = 3
+RANGES_PER_ROUND = 20_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -153,18 +157,18 @@ def suspect_stretches(docs: DataFrame, span: int, anchors: Broadcast) -> DataFra
 
 
 def stretch_bytes(docs: DataFrame, span: int, places: Broadcast) -> DataFrame:
-    """(body, row, start, bytes) of the stretches for which these three may be in the filter."""
+    """(anchor, body, row, start, bytes) of the stretches for which body, row and start may be in the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in thousands(batches):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for data, text, start, at, count, _, body in _scan(text_bytes(batch.column(1)), span):
+            for data, text, start, at, count, anchor, body in _scan(text_bytes(batch.column(1)), span):
                 keep = np.flatnonzero(_passes(places.value, body, ids[text], start))
                 content = [data[a : a + n + span - 1].tobytes() for a, n in zip(at[keep], count[keep], strict=True)]
-                columns = [pa.array(x[keep]) for x in (body, ids[text], start)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["body", "row", "start", "bytes"])
+                columns = [pa.array(x[keep]) for x in (anchor, body, ids[text], start)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], names=["anchor", "body", "row", "start", "bytes"])
 
-    return docs.select("row", "text").mapInArrow(scan, "body long, row long, start long, bytes binary")
+    return docs.select("row", "text").mapInArrow(scan, "anchor long, body long, row long, start long, bytes binary")
 
 
 def window_hashes(content: list[bytes], span: int) -> np.ndarray:
@@ -280,18 +284,29 @@ def merge_suffixes(runs: list[Run], span: int) -> Iterator[tuple[int, int, int]]
         winner = replay(winner)
 
 
-def repeated_windows(contested: DataFrame, span: int, scratch: Scratch) -> DataFrame:
-    """(row, start) of every window of the given stretches, the last table of `scratch`, that has an equal before it.
+def joined(row: np.ndarray, start: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first and last byte of what the given windows cover; windows that touch are joined."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + span)
+    at = np.flatnonzero(new)
+    return row[at], start[at], start[np.append(at[1:], len(row)) - 1 if len(at) else at] + span
+
+
+def repeated_windows(contested: DataFrame, span: int) -> DataFrame:
+    """(row, first, last) of what is covered by windows of the given stretches that have an equal before them.
 
     Windows whose hash is unique cannot have one and are left out first. Each task sorts the suffixes of its stretches, settles equals among
     themselves, and sends the first of each, front-coded, to the task that
     merges its key range. So however often a passage occurs, a merge
     gets it once per run.
     """
-    # bounds of the ranges: a sample of the stretches, whose size follows the number of ranges
+    # bounds of the ranges: prefixes of some stretches
     ranges = contested.count() // STRETCHES_PER_RANGE + 1
-    sample = contested.select("bytes").orderBy(F.xxhash64("body")).limit(20 * ranges if ranges > 1 else 0).collect()
-    bounds = np.array(sorted(bytes(r.bytes[:span]) for r in sample)[20::20], dtype=f"S{span}")
+    prefixes = contested.orderBy(F.xxhash64("body")).select(F.substring("bytes", 1, span).alias("prefix"))
+    sample = prefixes.limit(20 * ranges if ranges > 1 else 0).collect()
+    bounds = np.array(sorted(bytes(r.prefix) for r in sample)[20::20], dtype=f"S{span}")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,33 +323,34 @@ def repeated_windows(contested: DataFrame, span: int, scratch: Scratch) -> DataF
                 ids, starts = (part.column(c).to_numpy() for c in ("row", "start"))
                 windows, ids, starts = sorted_windows(part.column("bytes").to_pylist(), ids, starts, span, repeated.value)
                 again = shared_prefixes(windows) == span
-                rows = [(-1, Run(np.zeros(0, np.int32), b"", ids[again].tolist(), starts[again].tolist()))]
+                settled = joined(ids[again], starts[again], span)
                 windows, ids, starts = windows[~again], ids[~again], starts[~again]
                 cuts = [0, *np.searchsorted(windows.view(f"S{span}").ravel(), bounds).tolist(), len(windows)]
-                rows += [(r, front_code(windows[a:b], ids[a:b], starts[a:b])) for r, (a, b) in enumerate(pairwise(cuts)) if a < b]
+                runs = [(r, front_code(windows[a:b], ids[a:b], starts[a:b])) for r, (a, b) in enumerate(pairwise(cuts)) if a < b]
+                # what is settled passes by the merges: below zero, spread like the ranges
+                aside = -1 - int(part.column("body")[0].as_py() % ranges)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([r for r, _ in rows], pa.int32()),
-                        pa.array([run.shared.astype("<i4").tobytes() for _, run in rows], pa.binary()),
-                        pa.array([run.rest for _, run in rows], pa.binary()),
-                        pa.array([run.row for _, run in rows], pa.list_(pa.int64())),
-                        pa.array([run.start for _, run in rows], pa.list_(pa.int64())),
+                        pa.array([aside, *(r for r, _ in runs)], pa.int32()),
+                        pa.array([settled[2].astype("<i8").tobytes(), *(run.shared.astype("<i4").tobytes() for _, run in runs)], pa.binary()),
+                        pa.array([b"", *(run.rest for _, run in runs)], pa.binary()),
+                        pa.array([settled[0].tolist(), *(run.row for _, run in runs)], pa.list_(pa.int64())),
+                        pa.array([settled[1].tolist(), *(run.start for _, run in runs)], pa.list_(pa.int64())),
                     ],
                     names=["range", "shared", "rest", "rows", "starts"],
                 )
 
     def merge(table: pa.Table) -> pa.Table:
         columns = [table.column(c).to_pylist() for c in ("shared", "rest", "rows", "starts")]
+        if table.column("range")[0].as_py() < 0:
+            lasts = np.concatenate([np.frombuffer(x, "<i8") for x in columns[0]])
+            return pa.table({"row": pa.array([x for r in columns[2] for x in r], pa.int64()), "first": pa.array([x for r in columns[3] for x in r], pa.int64()), "last": lasts})
         runs = [Run(np.frombuffer(shared, "<i4"), rest, ids, starts) for shared, rest, ids, starts in zip(*columns, strict=True)]
-        found = [(row, start) for shared, row, start in merge_suffixes(runs, span) if shared == span]
-        return pa.table({"row": pa.array([d for d, _ in found], pa.int64()), "start": pa.array([s for _, s in found], pa.int64())})
+        found = np.array([(row, start) for shared, row, start in merge_suffixes(runs, span) if shared == span], np.int64).reshape(-1, 2)
+        return pa.table(dict(zip(("row", "first", "last"), joined(found[:, 0], found[:, 1], span), strict=True)))
 
-    kind = "range int, shared binary, rest binary, rows array<long>, starts array<long>"
-    runs = scratch.put(contested.select("row", "start", "bytes").mapInArrow(sort, kind))
-    scratch.drop_before_last()
-    free_shuffles(contested.sparkSession)
-    settled = runs.where("range < 0").select(F.explode(F.arrays_zip("rows", "starts")).alias("i")).select(F.col("i.rows").alias("row"), F.col("i.starts").alias("start"))
-    return settled.union(runs.where("range >= 0").groupBy("range").applyInArrow(merge, "row long, start long"))
+    runs = contested.select("body", "row", "start", "bytes").mapInArrow(sort, "range int, shared binary, rest binary, rows array<long>, starts array<long>")
+    return runs.groupBy("range").applyInArrow(merge, "row long, first long, last long")
 
 
 def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
@@ -363,10 +379,15 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     contested = scratch.put(stretch_bytes(docs, span, _filter_of(firsts)).join(firsts, ["body", "row", "start"], "left_semi"))
     scratch.drop_before_last()
     free_shuffles(docs.sparkSession)
-    windows = repeated_windows(contested, span, scratch).select("row", F.col("start").alias("first"), (F.col("start") + span).alias("last"))
-    repeats = copied.union(scratch.put(windows))
-    scratch.drop_before_last()
-    free_shuffles(docs.sparkSession)
+    held = scratch.version
+    # equal windows have equal anchors, so they meet in one round
+    rounds = max(ROUNDS, contested.count() // (STRETCHES_PER_RANGE * RANGES_PER_ROUND) + 1)
+    repeats = copied
+    for number in range(rounds):
+        share = contested.where(F.pmod(F.xxhash64("anchor"), F.lit(rounds)) == number)
+        repeats = repeats.union(scratch.put(repeated_windows(share, span)))
+        free_shuffles(docs.sparkSession)
+    scratch.drop(held)
     return repeats
 
 
