@@ -41,8 +41,8 @@ FINDING = "doc_id long, start long, candidate string, path string, before string
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Places of all long runs and of all values assigned to the name of a credential, of any length and characters.
 
-    They may overlap where it is open how far a value goes. Of assignments within one value
-    without quotes, the first and the last count, so the places stay few in any text.
+    They may overlap where it is open how far a value goes. Of several assignments within one value
+    without quotes, each has its own value, up to the mark before the next one's name.
     """
     spans = {m.span() for m in RUN.finditer(text)}
     outer_end, inner, seen, line, opened = 0, None, 0, 0, -1
@@ -55,17 +55,19 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
             spans.add(quoted.span(2))
             continue
         if at < outer_end:
-            inner = at, outer_end
+            if inner is not None and inner < m.start() - 1:
+                spans.add((inner, m.start() - 1))
+            inner = at
         elif bare := BARE.match(text, at + (text[at : at + 1] in ("'", '"', "`"))):
-            if inner:
-                spans.add(inner)
+            if inner is not None:
+                spans.add((inner, outer_end))
             spans.add(bare.span())
             outer_end, inner = bare.end(), None
         if line != opened and "\n" not in m[0] and LINE_START.fullmatch(text, line, m.start()) and (rest := LINE_REST.match(text, at)):
             spans.add(rest.span())
         opened = line
-    if inner:
-        spans.add(inner)
+    if inner is not None:
+        spans.add((inner, outer_end))
     return sorted(spans)
 
 

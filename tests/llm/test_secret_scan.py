@@ -38,6 +38,9 @@ def test_labels_of_one_kind_rule_nothing_out(spark):
         ("call(user=me, pwd=s3.t!, n=1)", "s3.t!"),
         ("at key=https://a.b/?token=s3.t! now", "s3.t!"),
         ("Authorization: Bearer ab.cd.ef", "ab.cd.ef"),
+        ("auth=token:AA.AA|password:BB.BB|key:CC.CC", "AA.AA"),
+        ("auth=token:AA.AA|password:BB.BB|key:CC.CC", "BB.BB"),
+        ("auth=token:AA.AA|password:BB.BB|key:CC.CC", "CC.CC"),
         ('secret = "say \\"hi\\" twice"', 'say \\"hi\\" twice'),
     ],
 )
