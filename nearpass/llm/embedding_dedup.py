@@ -125,11 +125,13 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFr
     counts a row's direct links, component_id is the smallest vec_id reachable
     and kept marks that row. Rows without label, and vectors that are null, zero,
     not finite, or of different lengths, link with nothing. Equal vectors are looked up once and then
-    counted as often as they occur; rows that repeat a vec_id count as rows.
+    counted as often as they occur. Rows that repeat a vec_id or lack one are linked by their own vectors; a
+    component of nothing but rows without a vec_id has a null component_id.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", "label", comparable(F.col("embedding"), F.col("label")).alias("usable"))
-    vectors = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    vectors = stored(vectors.where("node is not null"), "distinct-vectors")
+    vectors = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+    # nodes of the graph are the vectors, not their ids
+    vectors = stored(vectors.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
     placed = stored(lattice_cells(vectors), "lattice-cells")
     homes = placed.where("own").select("label", "slot", "cell", F.col("node").alias("home"))
     pairs = placed.join(homes, ["label", "slot", "cell"]).where("node <> home")
@@ -139,9 +141,9 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFr
     links = stored(cosine_links(pairs.join(left, "a").join(right, "b").where(same_length), least), "vector-links")
     both = links.union(links.select("b", "a")).toDF("node", "other")
     others = both.join(vectors.select(F.col("node").alias("other"), "copies"), "other").groupBy("node").agg(F.sum("copies").alias("linked"))
-    found = vectors.join(others, "node", "left").join(connected_components(links), "node", "left")
-    found = found.select("label", "embedding", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
-    component = F.coalesce("component_id", "vec_id")
-    usable = rows.where("usable").join(found, ["label", "embedding"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"))
+    found = vectors.join(others, "node", "left").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = found.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = found.join(smallest, "component").select("label", "embedding", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), "component_id")
+    usable = rows.where("usable").join(found, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return usable.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

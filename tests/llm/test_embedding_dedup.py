@@ -40,3 +40,11 @@ def test_links_against_brute_force(spark):
     assert np.mean([got[a].component_id == labels[a] for a in good]) > 0.97
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in table[len(good) :])
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_rows_are_linked_by_their_own_vectors(spark):
+    """One id has two different vectors, and a row without an id lies between two others."""
+    a, b = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, a, 0), (1, b, 0), (2, b, 0), (None, a, 0), (3, [1.0, 0.01, 0.0], 0), (None, [0.0, 0.0, 1.0], 0)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got) == [(0, 0, 0), (0, 2, 1), (1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1)]
