@@ -192,7 +192,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10) ->
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, span: int = 10) -> DataFrame:
     """The documents that share no passage with the benchmark; each row is judged by its own text, whatever its doc_id."""
-    rows = numbered(docs, "documents-to-scan")
-    scanned = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), benchmark, span)
+    # the columns stay together in one, so that no name of theirs is taken
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "documents-to-scan")
+    scanned = find_contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark, span)
     found = scanned.where("contaminated").select(F.col("doc_id").alias("row"))
-    return rows.join(found, "row", "left_anti").select(*docs.columns)
+    return rows.join(found, "row", "left_anti").select("doc.*")

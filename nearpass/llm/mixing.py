@@ -83,15 +83,21 @@ def mix_sources(docs: DataFrame, weights: list[int], max_epochs: int = 3, seed:
 def mixed_documents(docs: DataFrame, weights: list[int], max_epochs: int = 3, seed: int = 42) -> DataFrame:
     """The mixed corpus itself: one row per copy taken, with the columns of `docs`.
 
-    A document taken in part keeps its first words, as the exact budget asks.
+    A document taken in part keeps its first words, as the exact budget asks, and gets a new `n_chars` if there is one.
     Documents without words take no part of a budget and stay once.
     """
-    mixed = mix_sources(docs, weights, max_epochs, seed)
+    # other columns get names that no result has
+    others = {c: f"__other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "text")}
+    mixed = mix_sources(docs.withColumnsRenamed(others), weights, max_epochs, seed)
     copies = F.greatest(F.ceil(F.col("taken") / F.greatest("size", F.lit(1))), F.when(F.col("size") == 0, 1).otherwise(0))
     rows = mixed.withColumn("__copy", F.explode(F.sequence(F.lit(0), copies.cast("int")))).where(F.col("__copy") < copies)
     words = F.col("taken") - F.col("__copy") * F.col("size")
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])", -1)
     leading = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     cut = F.array_join(F.slice(pieces, F.lit(1), (words + leading).cast("int")), "")
-    text = F.when((F.col("size") > 0) & (words < F.col("size")), cut).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns)
+    partly = (F.col("size") > 0) & (words < F.col("size"))
+    rows = rows.withColumns({"text": F.when(partly, cut).otherwise(F.col("text")), "__partly": partly})
+    if "n_chars" in others:
+        kept = F.col(others["n_chars"])
+        rows = rows.withColumn(others["n_chars"], F.when(F.col("__partly"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(kept))
+    return rows.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])

@@ -53,14 +53,15 @@ def assign_shards(rows: DataFrame, shards: list[str], keys: list[str], size: int
     shard are replaced. The table has `size` rows, whatever the data's size, so
     it is broadcast and no row is shuffled.
     """
-    rows = rows.drop("slot", "shard")
     spark = rows.sparkSession
     table = spark.createDataFrame([(i, shards[s]) for i, s in enumerate(lookup_table(spark, shards, size).tolist())], "slot int, shard string")
     no_key = F.forall(F.array(*[F.col(k).isNull() for k in keys]), lambda x: x)
     # each key is hashed with a mark of whether it is null, so that (null, 1) and (1, null) differ
     parts = [x for k in keys for x in (F.col(k).isNull(), F.col(k))]
     key = F.when(no_key, F.xxhash64(F.to_json(F.struct("*")))).otherwise(F.xxhash64(*parts))
-    return rows.withColumn("slot", F.pmod(key, F.lit(size)).cast("int")).join(F.broadcast(table), "slot").select(*rows.columns, "slot", "shard")
+    # hashed first, as a column that is replaced may be a key
+    placed = rows.withColumn("__slot", F.pmod(key, F.lit(size)).cast("int")).drop("slot", "shard").withColumnRenamed("__slot", "slot")
+    return placed.join(F.broadcast(table), "slot").select(*[c for c in placed.columns if c != "slot"], "slot", "shard")
 
 
 def write_shards(rows: DataFrame, path: str, shards: list[str], keys: list[str], files_per_shard: int = 8) -> None:

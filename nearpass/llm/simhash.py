@@ -134,7 +134,8 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distanc
 
     Every row counts as a document of its own, whatever its doc_id; those without one come last.
     """
-    rows = numbered(docs, "documents-to-compare", F.col("doc_id").asc_nulls_last())
-    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words, max_distance)
+    # the columns stay together in one, so that no name of theirs is taken
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "documents-to-compare", F.col("doc.doc_id").asc_nulls_last())
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words, max_distance)
     later = found.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(later, "row", "left_anti").select(*docs.columns)
+    return rows.join(later, "row", "left_anti").select("doc.*")

@@ -38,3 +38,10 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(r.doc_id for r in back.collect()) == list(range(len(ODD)))
     assert assign_shards(docs.limit(0), SHARDS, ["doc_id"]).count() == 0
+
+
+def test_a_replaced_column_may_be_the_key(spark):
+    rows = spark.createDataFrame([(i % 3, i) for i in range(30)], "slot int, v int")
+    got = assign_shards(rows, SHARDS, ["slot"], 1009).collect()
+    plain = {r.v: r.shard for r in assign_shards(rows.withColumnRenamed("slot", "k"), SHARDS, ["k"], 1009).collect()}
+    assert {r.v: r.shard for r in got} == plain
