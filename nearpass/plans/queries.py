@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES
-from nearpass.operators import areas, delivery, filters, traffic, trajectories, vessels
+from nearpass.operators import areas, delivery, filters, simplification, smoothing, traffic, trajectories, vessels
 from nearpass.operators import encounter_analytics as ea
 from nearpass.operators import encounters as enc
 from nearpass.operators import track_analytics as ta
@@ -252,6 +252,14 @@ def track_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.track_polylines(ta.voyage_rows(_stages(spark, data_dir).clean))
 
 
+def smoothed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smoothing.smoothed_tracks(ta.voyage_rows(_stages(spark, data_dir).clean))
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return simplification.simplified_tracks(ta.voyage_rows(_stages(spark, data_dir).clean))
+
+
 def course_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.course_change_events(_stages(spark, data_dir).clean)
 
