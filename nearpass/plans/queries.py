@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearpass.config import DEFAULT_PARAMS, DEFAULT_RULES
-from nearpass.operators import areas, delivery, filters, simplification, smoothing, traffic, trajectories, vessels
+from nearpass.operators import areas, delivery, filters, incident_review, recall, simplification, smoothing, traffic, trajectories, vessels
 from nearpass.operators import encounter_analytics as ea
 from nearpass.operators import encounters as enc
 from nearpass.operators import track_analytics as ta
@@ -212,6 +212,21 @@ def incident_manoeuvres(spark: SparkSession, data_dir: str) -> DataFrame:
     return ea.incident_manoeuvres(enc.all_incidents(st.qualified), st.clean)
 
 
+def incident_right_of_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = _stages(spark, data_dir)
+    return incident_review.incident_right_of_way(materialize(enc.all_incidents(st.qualified)), st.indexed)
+
+
+def incident_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    incidents = materialize(enc.all_incidents(_stages(spark, data_dir).qualified))
+    return incident_review.incident_aftermath(incidents, filters.valid_positions(_pings(spark, data_dir)))
+
+
+def detector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of planted collisions that the detector finds."""
+    return recall.detector_recall(_stages(spark, data_dir).indexed)
+
+
 def aligned_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _stages(spark, data_dir)
     return ea.aligned_pair_distance(st.signals, st.indexed)
