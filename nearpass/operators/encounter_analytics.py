@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nearpass.config import DEFAULT_PARAMS, DetectorParams
 from nearpass.functions.geo import grid_cell, haversine_km
 from nearpass.operators import encounters as enc
+from nearpass.operators.components import component_labels
 from nearpass.operators.sequence import run_numbers, with_neighbours
 from nearpass.session import materialize
 
@@ -215,47 +216,14 @@ def convoy_pairs(summary: DataFrame, min_points: int = 10, min_span_s: int = 600
 
 
 def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15) -> DataFrame:
-    """Connected components of the graph of pairs that came within `max_dist_km`.
-
-    Minimum-label propagation: each round every vessel takes the least label
-    among itself and its neighbours, then that vessel's own label, so labels
-    travel in growing steps along a chain. Labels are stored each round, which
-    cuts the lineage; rounds stop when no label changes.
-    """
-    edges = summary.filter(F.col("min_dist") <= max_dist_km).select(
-        F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst")
-    )
-    edges = materialize(edges)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = materialize(both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "v"))
-    while True:
-        nbr = both.join(labels.withColumnRenamed("v", "dst"), on="dst").groupBy("src").agg(
-            F.min("label").alias("_m")
-        )
-        new = labels.join(nbr.withColumnRenamed("src", "v"), on="v", how="left").select(
-            "v", F.least("label", F.coalesce("_m", "label")).alias("label"), (F.col("_m") < F.col("label")).alias("_chg")
-        )
-        new = materialize(new)
-        target = new.select(F.col("v").alias("label"), F.col("label").alias("_next"))
-        new = materialize(
-            new.join(target, on="label").select(
-                "v", F.col("_next").alias("label"), (F.coalesce("_chg", F.lit(False)) | (F.col("_next") < F.col("label"))).alias("_chg")
-            )
-        )
-        changed = new.filter(F.col("_chg")).limit(1).count()
-        labels = new.select("v", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    n_edges = edges.join(labels.withColumnRenamed("v", "src"), on="src").groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_edges")
-    )
-    out = labels.join(sizes, on="label").join(n_edges, on="label", how="left")
+    """Groups of vessels linked by pairs that came within `max_dist_km`, named for their lowest vessel id."""
+    edges = materialize(summary.filter(F.col("min_dist") <= max_dist_km).select(F.col("mmsi_a").alias("a"), F.col("mmsi_b").alias("b")))
+    labels = materialize(component_labels(edges))
+    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
+    n_edges = edges.join(labels, F.col("a") == F.col("node")).groupBy("label").agg(F.count("*").alias("n_edges"))
+    out = labels.join(sizes.join(n_edges, "label", "left"), "label")
     return out.select(
-        F.col("v").alias("mmsi"),
-        F.col("label").alias("component_id"),
-        F.col("component_size").cast("bigint"),
-        F.coalesce(F.col("n_edges"), F.lit(0)).cast("bigint").alias("n_edges"),
+        F.col("node").alias("mmsi"), F.col("label").alias("component_id"), "component_size", F.coalesce("n_edges", F.lit(0)).alias("n_edges")
     )
 
 

@@ -17,6 +17,7 @@ from nearpass.operators import areas, delivery, filters, incident_review, recall
 from nearpass.operators import encounter_analytics as ea
 from nearpass.operators import encounters as enc
 from nearpass.operators import track_analytics as ta
+from nearpass.operators.anchorages import anchorages as find_anchorages
 from nearpass.operators.proximity import INDEXED_COLUMNS, PAIR_COLUMNS, proximity_pairs
 from nearpass.operators import tracks
 from nearpass.plans import detector
@@ -300,6 +301,11 @@ def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return ta.vessel_stops(_positions(spark, data_dir))
 
 
+def anchorages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harbours and anchorages that vessels use, with their outlines."""
+    return find_anchorages(vessel_stops(spark, data_dir))
+
+
 # --- traffic --------------------------------------------------------------------------------
 
 
