@@ -31,7 +31,7 @@ WORDS = re.compile(r"[^\W\d_]+")
 NEAR = 48
 #: Most frequent words of the corpus that form the dictionary.
 DICTIONARY_SIZE = 20_000
-#: Most labelled findings that the forest is trained on, chosen by a hash of their content.
+#: About how many labelled findings the forest is trained on at most, chosen by a hash of their content.
 MAX_LABELLED = 200_000
 BEFORE, AFTER, PATH = 32, 8, 8
 
@@ -125,10 +125,12 @@ class Features:
         upper = sum(c.isupper() for c in candidate)
         digits = sum(c.isdigit() for c in candidate)
         n = max(1, len(candidate))
+        words_before = WORDS.findall((before or "").lower())
         changes = float((letter[1:] != letter[:-1]).sum()) / n
         return [
             float(len(candidate)), float(likely), changes, self.coverage(low), upper / n, digits / n,
-            *_hashed(WORDS.findall((before or "").lower())[-2:], BEFORE),
+            # apart, so that any word before the one next to the candidate cannot pass for it
+            *_hashed(words_before[-1:], BEFORE), *_hashed(words_before[-2:-1], BEFORE),
             *_hashed(WORDS.findall((after or "").lower())[:1], AFTER),
             *_hashed(re.split(r"[/.\\]+", (path or "").lower()), PATH),
         ]
@@ -166,12 +168,16 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, path: str = "source", thr
     """
     dictionary = common_words(docs)
     known = labelled.where("label is not null and candidate is not null").select("candidate", "path", "before", "after", F.col("label").cast("double"))
-    known = known.orderBy(F.xxhash64("candidate", "before", "after"), "candidate", "before", "after").limit(MAX_LABELLED)
-    training = stored(with_features(known, dictionary), "labelled-findings")
+    known = stored(known, "labelled-findings")
+    if (n := known.count()) > MAX_LABELLED:
+        known = known.where(F.pmod(F.xxhash64("candidate", "before", "after"), F.lit(n)) < MAX_LABELLED)
+    # sorted, so that the forest draws the same rows each time
+    known = known.orderBy("candidate", "before", "after", "path", "label")
+    training = stored(with_features(known, dictionary), "described-findings")
     found = with_features(find_candidates(docs, path), dictionary)
     if training.select("label").distinct().count() < 2:
         scored = found.withColumn("score", F.lit(1.0))
     else:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=5).fit(training)
+        forest = RandomForestClassifier(numTrees=40, maxDepth=10, seed=5).fit(training)
         scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", "candidate", "path", "score", (F.col("score") >= threshold).alias("is_secret"))
