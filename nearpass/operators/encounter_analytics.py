@@ -227,6 +227,32 @@ def encounter_graph_components(summary: DataFrame, max_dist_km: float = 0.15) ->
     )
 
 
+def encounter_cores(summary: DataFrame, max_dist_km: float = 0.2) -> DataFrame:
+    """How deep each vessel lies in the web of close encounters: n_partners and its core number.
+
+    A vessel's core number is the largest k for which it belongs to a group of vessels that each came
+    within `max_dist_km` of at least k others of the group. A ferry that meets many passing
+    ships has many partners but a low number; boats that keep working close together have a high one.
+
+    Each vessel starts from its number of partners and lowers it to the largest h for which h of its partners
+    still have at least h, until no number changes. Partners are counted by their number, never listed.
+    """
+    pairs = summary.where((F.col("min_dist") <= max_dist_km) & (F.col("mmsi_a") != F.col("mmsi_b")))
+    pairs = pairs.select(F.col("mmsi_a").alias("mmsi"), F.col("mmsi_b").alias("partner"))
+    pairs = materialize(pairs.union(pairs.select("partner", "mmsi")).distinct())
+    partners = materialize(pairs.groupBy("mmsi").agg(F.count("*").alias("n_partners")))
+    cores, changed = partners.withColumnRenamed("n_partners", "core"), True
+    downwards = Window.partitionBy("mmsi").orderBy(F.desc("theirs"))
+    while changed:
+        theirs = pairs.join(cores.toDF("partner", "theirs"), "partner").groupBy("mmsi", "theirs").agg(F.count("*").alias("n"))
+        at_least = theirs.withColumn("n", F.sum("n").over(downwards))
+        lower = at_least.groupBy("mmsi").agg(F.max(F.least("theirs", "n")).alias("lower"))
+        now = materialize(cores.join(lower, "mmsi").select("mmsi", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("changed")))
+        changed = not now.where("changed").isEmpty()
+        cores = now.select("mmsi", "core")
+    return partners.join(cores, "mmsi").select("mmsi", "n_partners", F.col("core").alias("core_number"))
+
+
 def collision_score_sensitivity(
     indexed: DataFrame,
     radii: Sequence[float] = (0.10, 0.20, 0.30),

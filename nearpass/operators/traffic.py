@@ -8,9 +8,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearpass.config import EARTH_RADIUS_KM
 from nearpass.functions.geo import grid_cell
 from nearpass.session import materialize
 
@@ -95,3 +96,39 @@ def approx_hot_cells(
         (F.pmod(F.col("c.item"), F.lit(1 << 21)) - offset).cast("bigint").alias("lon_cell"),
         F.col("c.count").cast("bigint").alias("est_reports"),
     )
+
+
+def adaptive_density_cells(positions: DataFrame, max_reports: int = 500, max_level: int = 20) -> DataFrame:
+    """Traffic density in cells that are small where traffic is dense: none holds more than `max_reports`.
+
+    The globe is quartered again and again, up to `max_level` times, wherever a
+    cell holds more. Every report lies in exactly one of the returned cells, each with its
+    level, bounds, number of reports, mean speed and reports per square kilometre. Only a cell
+    of the last level, at most 40 m wide by default, may hold more than the limit.
+
+    Reports are counted once, in the smallest cells; all larger ones are sums of these.
+    """
+    last = (1 << max_level) - 1
+
+    def place(degrees: str, span: float) -> Column:
+        return F.least(F.floor((F.col(degrees) + span / 2) * ((last + 1) / span)), F.lit(last)).cast("bigint")
+
+    smallest = positions.groupBy(place("longitude", 360.0).alias("x"), place("latitude", 180.0).alias("y")).agg(
+        F.count("*").alias("n"), F.count("sog").alias("timed"), F.sum("sog").alias("speed")
+    )
+    every = smallest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(max_level))))
+    at_level = [F.expr(f"shiftright({c}, {max_level} - level)").alias(c) for c in "xy"]
+    cells = every.groupBy("level", *at_level).agg(*[F.sum(c).alias(c) for c in ("n", "timed", "speed")])
+    cells = materialize(cells)
+    full = cells.where(F.col("n") > max_reports).select((F.col("level") + 1).alias("level"), F.col("x").alias("up_x"), F.col("y").alias("up_y"))
+    inner = cells.withColumns({"up_x": F.shiftright("x", 1), "up_y": F.shiftright("y", 1)}).join(full, ["level", "up_x", "up_y"], "left_semi")
+    found = inner.drop("up_x", "up_y").unionByName(cells.where("level = 0")).where((F.col("n") <= max_reports) | (F.col("level") == max_level))
+
+    size = F.pow(F.lit(2.0), F.col("level"))
+    south, west = F.col("y") * 180.0 / size - 90.0, F.col("x") * 360.0 / size - 180.0
+    north, east = (F.col("y") + 1) * 180.0 / size - 90.0, (F.col("x") + 1) * 360.0 / size - 180.0
+    km2 = F.lit(EARTH_RADIUS_KM**2) * F.radians(east - west) * (F.sin(F.radians(north)) - F.sin(F.radians(south)))
+    return found.select(
+        "level", south.alias("south"), west.alias("west"), north.alias("north"), east.alias("east"), F.col("n").alias("n_reports"),
+        (F.col("speed") / F.col("timed")).alias("mean_sog"), (F.col("n") / km2).alias("reports_per_km2"),
+    )

@@ -249,6 +249,10 @@ def encounter_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ea.encounter_graph_components(_stages(spark, data_dir).summary)
 
 
+def encounter_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ea.encounter_cores(_stages(spark, data_dir).summary)
+
+
 def collision_score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ea.collision_score_sensitivity(_stages(spark, data_dir).indexed)
 
@@ -329,6 +333,10 @@ def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.approx_hot_cells(filters.valid_positions(_pings(spark, data_dir)))
 
 
+def adaptive_density_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.adaptive_density_cells(filters.valid_positions(_pings(spark, data_dir)))
+
+
 # --- watch areas ----------------------------------------------------------------------------
 
 
