@@ -65,19 +65,28 @@ def block_masks(max_distance: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within `max_distance` bits of each other.
+def shared_blocks(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(choice, block, bits, node, n): every block key that n > 1 fingerprints carry, with each of them.
 
-    `prints` has one row per distinct `bits`, with the `node` that stands for it.
-    Pigeonhole: with max_distance + SHARED_BLOCKS blocks, a close pair agrees on
-    some SHARED_BLOCKS of them, so both carry the same key for that choice.
+    A fingerprint has dozens of keys, which Spark's estimate of the table's size leaves out and which
+    compress well once stored. So the joins on keys are merge joins; else all keys could be sent through the driver.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("choice"), F.lit(m).alias("mask")) for i, m in enumerate(block_masks(max_distance))])
     keyed = prints.select("bits", "node", F.explode(masks).alias("m")).select(
         "bits", "node", F.col("m.choice").alias("choice"), F.col("bits").bitwiseAND(F.col("m.mask")).alias("block")
     )
     sizes = keyed.groupBy("choice", "block").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(keyed.join(sizes, ["choice", "block"]), "simhash-blocks")
+    return keyed.hint("merge").join(sizes, ["choice", "block"])
+
+
+def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within `max_distance` bits of each other.
+
+    `prints` has one row per distinct `bits`, with the `node` that stands for it.
+    Pigeonhole: with max_distance + SHARED_BLOCKS blocks, a close pair agrees on
+    some SHARED_BLOCKS of them, so both carry the same key for that choice.
+    """
+    shared = stored(shared_blocks(prints, max_distance), "simhash-blocks")
     few = shared.where(F.col("n") <= PAIRWISE_LIMIT)
     left, right = few.drop("n").alias("l"), few.drop("n").alias("r")
     near = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_distance

@@ -2,9 +2,10 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from nearpass.llm.components import connected_components
-from nearpass.llm.simhash import close_pairs, near_duplicates, neighbour_chains, without_near_duplicates
+from nearpass.llm.simhash import close_pairs, near_duplicates, neighbour_chains, shared_blocks, without_near_duplicates
 from tests.llm.rows import ODD, documents, prose
 
 
@@ -61,6 +62,14 @@ def test_links_connect_all_close_fingerprints(spark, crowded):
     assert {i: got.get(i, i) for i in range(len(signed))} == expected
 
 
+def test_block_keys_are_not_broadcast(spark, tmp_path):
+    """The stored fingerprints are small enough for a broadcast, their keys need not be."""
+    spark.range(1000).select("id", F.xxhash64("id").alias("bits")).toDF("node", "bits").write.parquet(f"{tmp_path}/prints")
+    keys = shared_blocks(spark.read.parquet(f"{tmp_path}/prints"), 4)
+    keys.collect()
+    assert "Broadcast" not in keys._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(300)] + [(500, 400), (400, 500), (7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
