@@ -91,7 +91,7 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     left, right = few.drop("n").alias("l"), few.drop("n").alias("r")
     near = F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_distance
     same_key = (F.col("l.choice") == F.col("r.choice")) & (F.col("l.block") == F.col("r.block"))
-    pairs = left.join(right, same_key & (F.col("l.bits") < F.col("r.bits")) & near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
+    pairs = left.hint("merge").join(right, same_key & (F.col("l.bits") < F.col("r.bits")) & near).select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
     crowded = shared.where(F.col("n") > PAIRWISE_LIMIT).select("bits", "node").distinct()
     return pairs.union(neighbour_chains(crowded, max_distance)).distinct()
 
