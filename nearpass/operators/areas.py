@@ -32,23 +32,40 @@ def _lon_margin(lat: Column, radius_km: Column) -> Column:
     return F.when(polar, F.lit(180.0)).otherwise(F.degrees(2 * F.asin(F.least(s, F.lit(1.0)))) * (1 + 1e-9) + 1e-9)
 
 
-def area_cells(areas: DataFrame, coarse_deg: float = COARSE_DEG) -> DataFrame:
-    """One row per (area, coarse cell) the area's circle can touch."""
+def _cell_range(areas: DataFrame, coarse_deg: float) -> DataFrame:
+    """Add the first and last coarse cell, north and east, that each area's circle can touch."""
     dlat = F.degrees(F.col("radius_km") / F.lit(EARTH_RADIUS_KM)) * (1 + 1e-9) + 1e-9
     dlon = _lon_margin(F.col("center_lat"), F.col("radius_km"))
-    n = int(round(360 / coarse_deg))
     lon_lo = grid_cell(F.col("center_lon") - dlon, coarse_deg)
-    lon_hi = F.least(grid_cell(F.col("center_lon") + dlon, coarse_deg), lon_lo + F.lit(n - 1))
+    return areas.withColumns({
+        "_lat_lo": grid_cell(F.col("center_lat") - dlat, coarse_deg), "_lat_hi": grid_cell(F.col("center_lat") + dlat, coarse_deg),
+        "_lon_lo": lon_lo, "_lon_hi": F.least(grid_cell(F.col("center_lon") + dlon, coarse_deg), lon_lo + F.lit(_around(coarse_deg) - 1)),
+    })
+
+
+def _around(coarse_deg: float) -> int:
+    """Coarse cells around the globe."""
+    return int(round(360 / coarse_deg))
+
+
+def area_cells(areas: DataFrame, coarse_deg: float = COARSE_DEG) -> DataFrame:
+    """One row per (area, coarse cell) the area's circle can touch."""
+    n = _around(coarse_deg)
     return (
-        areas.withColumn("_clat", F.explode(F.sequence(grid_cell(F.col("center_lat") - dlat, coarse_deg),
-                                                       grid_cell(F.col("center_lat") + dlat, coarse_deg))))
-        .withColumn("_clon", F.explode(F.transform(F.sequence(lon_lo, lon_hi),
+        _cell_range(areas, coarse_deg).withColumn("_clat", F.explode(F.sequence("_lat_lo", "_lat_hi")))
+        .withColumn("_clon", F.explode(F.transform(F.sequence("_lon_lo", "_lon_hi"),
                                                    lambda c: F.pmod(c + F.lit(n // 2), F.lit(n)) - F.lit(n // 2))))
     )
 
 
+def _touches(cell: Column, coarse_deg: float = COARSE_DEG) -> Column:
+    """Whether a row of `area_cells` belongs to an area that also has this cell."""
+    east = F.pmod(cell["_clon"] - F.col("_lon_lo"), F.lit(_around(coarse_deg)))
+    return F.coalesce(cell["_clat"].between(F.col("_lat_lo"), F.col("_lat_hi")) & (east <= F.col("_lon_hi") - F.col("_lon_lo")), F.lit(False))
+
+
 def _coarse(lat: Column, lon: Column, coarse_deg: float = COARSE_DEG) -> Column:
-    n = int(round(360 / coarse_deg))
+    n = _around(coarse_deg)
     return F.struct(
         grid_cell(lat, coarse_deg).alias("_clat"),
         (F.pmod(grid_cell(lon, coarse_deg) + F.lit(n // 2), F.lit(n)) - F.lit(n // 2)).alias("_clon"),
@@ -81,16 +98,21 @@ def area_transitions(positions: DataFrame, areas: DataFrame, chunk_s: int = DEFA
 
     The previous report comes from the vessel's whole track (skew-safe
     neighbours); a report is a candidate for an area when it or its previous
-    report lies in one of the area's cells.
+    report lies in one of the area's cells. A report that reaches an area through
+    both cells counts once, through its own, so candidates need no comparison with each other.
+    Of reports of one vessel and second, and of rows of one area, only one counts.
     """
-    df = positions.withColumn("_chunk", F.floor(F.col("epoch_s") / F.lit(chunk_s)).cast("bigint"))
+    df = positions.select("mmsi", "epoch_s", "ts", "latitude", "longitude")
+    df = df.withColumn("_chunk", F.floor(F.col("epoch_s") / F.lit(chunk_s)).cast("bigint"))
     df = with_neighbours(df, ["mmsi"], "_chunk", ["epoch_s"], ["epoch_s", "ts", "latitude", "longitude"])
+    df = df.filter(F.col("prev_epoch_s").isNull() | (F.col("prev_epoch_s") < F.col("epoch_s")))
     here = _coarse(F.col("latitude"), F.col("longitude"))
     before = F.when(F.col("prev_latitude").isNotNull(), _coarse(F.col("prev_latitude"), F.col("prev_longitude")))
-    df = df.withColumn("_cell", F.explode(F.array_distinct(F.filter(F.array(here, before), lambda c: c.isNotNull()))))
-    df = df.select("*", "_cell._clat", "_cell._clon").drop("_cell")
-    index = area_cells(areas)
-    joined = df.join(index, on=["_clat", "_clon"], how="inner").dropDuplicates(["area_id", "mmsi", "epoch_s"])
+    df = df.withColumn("_here", here)
+    df = df.withColumn("_cell", F.explode(F.array_distinct(F.filter(F.array("_here", before), lambda c: c.isNotNull()))))
+    df = df.select("*", "_cell._clat", "_cell._clon")
+    index = area_cells(areas.dropDuplicates(["area_id"]))
+    joined = df.join(index, on=["_clat", "_clon"], how="inner").filter((F.col("_cell") == F.col("_here")) | ~_touches(F.col("_here")))
     inside = haversine_km(F.col("center_lat"), F.col("center_lon"), F.col("latitude"), F.col("longitude")) <= F.col("radius_km")
     prev_inside = haversine_km(
         F.col("center_lat"), F.col("center_lon"), F.col("prev_latitude"), F.col("prev_longitude")
