@@ -55,7 +55,7 @@ def test_a_report_between_two_cells_of_an_area_counts_once(spark):
     assert got == [(7, 0, True, False, None), (7, 60, True, True, 60), (7, 120, True, True, 60), (7, 180, False, True, 60), (7, 240, False, False, 60)]
 
 
-@pytest.mark.parametrize("query", [q.area_dwell_time])
+@pytest.mark.parametrize("query", [q.area_entry_exit, q.area_dwell_time])
 def test_candidates_are_not_sorted_with_their_texts(spark, sf0001, query):
     """Reports near an area are many and each has one row for it, so none is looked for among all others."""
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
