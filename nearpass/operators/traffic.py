@@ -5,6 +5,8 @@ hitters) whose memory does not grow with the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,15 @@ def hot_cells_top_k(positions: DataFrame, k: int = 20, cell_deg: float = 0.02) -
 
 
 def approx_distinct_vessels_per_cell(positions: DataFrame, cell_deg: float = 0.02, rsd: float = 0.01) -> DataFrame:
-    """Per cell and day: HyperLogLog++ estimate of distinct vessels (fixed-size sketch), exact report count."""
+    """Per cell and day: HyperLogLog estimate of distinct vessels, with relative error `rsd`, and exact report count.
+
+    The sketch starts as a short list and has an upper size. Most cells see few vessels a
+    day, so all their sketches together stay small.
+    """
+    registers = max(4, math.ceil(2 * math.log2(1.04 / rsd)))  # as a power of two; the error is 1.04 / sqrt(registers)
     df = with_cells(positions, cell_deg).withColumn("day", F.to_date("ts"))
     return df.groupBy("lat_cell", "lon_cell", "day").agg(
-        F.approx_count_distinct("mmsi", rsd).cast("bigint").alias("est_vessels"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", registers)).cast("bigint").alias("est_vessels"),
         F.count(F.lit(1)).alias("n_reports"),
     )
 

@@ -33,6 +33,16 @@ def test_approx_distinct_within_bound(spark, positions):
         assert r["n_reports"] == r["n"]
 
 
+def test_sketches_of_few_vessels_stay_small(spark):
+    """One crowded cell is within the error; the many others have no sketch of full size in their aggregation's rows."""
+    rows = spark.range(40_000).selectExpr("id % 20000 as mmsi", "timestamp'2025-11-10 00:00:00' as ts", "55.01D as latitude", "10.01D as longitude")
+    est = traffic.approx_distinct_vessels_per_cell(rows)
+    (row,) = est.collect()
+    assert row["n_reports"] == 40_000 and abs(row["est_vessels"] - 20_000) <= 1_000
+    plan = est._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
+
+
 def test_approx_quantiles_rank_bound(spark, sf001):
     clean = q.clean_pings(spark, sf001)
     got = {r["day"]: r for r in traffic.approx_speed_quantiles(clean).collect()}
