@@ -9,6 +9,7 @@ use the chunked `with_neighbours`, and numbered runs (voyages, stops) use
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -190,20 +191,24 @@ def shared_id_tracks(
     `positions` has one row per id and second.
 
     The rule is sequential, but no track outlives a silence of `max_gap_s`, so an id's
-    reports between two silences are handled by themselves.
+    reports between two silences are handled by themselves. They come in order and
+    in batches, so that a long stretch is never in memory as a whole.
     """
     df = _chunked(positions, DEFAULT_PARAMS.chunk_s).select("mmsi", CHUNK, "epoch_s", "ts", "latitude", "longitude")
     df = with_neighbours(df, ["mmsi"], CHUNK, ["epoch_s"], ["epoch_s"])
     df = df.withColumn("_start", F.col("prev_epoch_s").isNull() | (F.col("epoch_s") - F.col("prev_epoch_s") > max_gap_s))
     df = run_numbers(df, ["mmsi"], CHUNK, ["epoch_s"], "_start", "_stretch").drop("_start", "prev_epoch_s", CHUNK)
 
-    def assign(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("epoch_s")
-        return rows.assign(track_no=_nearest_tracks(rows, max_gap_s, max_speed_km_s))
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tracks = _NearestTracks(max_gap_s, max_speed_km_s)
+        for rows in batches:
+            yield rows.assign(track_no=tracks.numbers(rows))
 
     kind = "mmsi long, epoch_s long, ts timestamp, latitude double, longitude double, _stretch int, track_no int"
     # Stored: the tracks are needed for their sizes and for the rows.
-    rows = materialize(df.groupBy("mmsi", "_stretch").applyInPandas(assign, kind))
+    stretch = ["mmsi", "_stretch"]
+    in_order = df.repartition(*stretch).sortWithinPartitions(*stretch, "epoch_s")
+    rows = materialize(in_order.groupBy(*stretch).applyInPandas(assign, kind))
     tracks = rows.groupBy("mmsi", "_stretch", "track_no").agg(
         F.count(F.lit(1)).alias("track_size"), F.min("epoch_s").alias("_first"), F.max("epoch_s").alias("_last")
     )
@@ -221,21 +226,31 @@ def shared_id_tracks(
     )
 
 
-def _nearest_tracks(rows: pd.DataFrame, max_gap_s: int, max_speed_km_s: float) -> list[int]:
-    """Track number of each row in time order; tracks are numbered from 1 as they open."""
-    live: dict[int, tuple[int, float, float]] = {}
-    numbers, opened = [], 0
-    for now, lat, lon in zip(rows["epoch_s"], np.radians(rows["latitude"]), np.radians(rows["longitude"]), strict=True):
-        live = {k: last for k, last in live.items() if now - last[0] <= max_gap_s}
-        reachable = []
-        for number, (then, lat0, lon0) in live.items():
-            h = math.sin((lat - lat0) / 2) ** 2 + math.cos(lat0) * math.cos(lat) * math.sin((lon - lon0) / 2) ** 2
-            km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
-            if km <= max_speed_km_s * (now - then):
-                reachable.append((km, number))
-        if not reachable:
-            opened += 1
-        number = min(reachable)[1] if reachable else opened
-        live[number] = (now, lat, lon)
-        numbers.append(number)
-    return numbers
+class _NearestTracks:
+    """Numbers the reports of one stretch, which come batch by batch in time order, by track.
+
+    Tracks are numbered from 1 as they open.
+    """
+
+    def __init__(self, max_gap_s: int, max_speed_km_s: float):
+        self.max_gap_s, self.max_speed_km_s = max_gap_s, max_speed_km_s
+        self.live: dict[int, tuple[int, float, float]] = {}
+        self.opened = 0
+
+    def numbers(self, rows: pd.DataFrame) -> list[int]:
+        """Track number of each row."""
+        numbers = []
+        for now, lat, lon in zip(rows["epoch_s"], np.radians(rows["latitude"]), np.radians(rows["longitude"]), strict=True):
+            self.live = {k: last for k, last in self.live.items() if now - last[0] <= self.max_gap_s}
+            reachable = []
+            for number, (then, lat0, lon0) in self.live.items():
+                h = math.sin((lat - lat0) / 2) ** 2 + math.cos(lat0) * math.cos(lat) * math.sin((lon - lon0) / 2) ** 2
+                km = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
+                if km <= self.max_speed_km_s * (now - then):
+                    reachable.append((km, number))
+            if not reachable:
+                self.opened += 1
+            number = min(reachable)[1] if reachable else self.opened
+            self.live[number] = (now, lat, lon)
+            numbers.append(number)
+        return numbers

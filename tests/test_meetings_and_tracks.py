@@ -7,12 +7,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from nearpass.operators import encounter_analytics as ea
 from nearpass.operators import encounters as enc
-from nearpass.operators.track_analytics import shared_id_tracks
+from nearpass.operators.track_analytics import _NearestTracks, shared_id_tracks
 from nearpass.operators.tracks import remove_gps_jumps_sequential
 from nearpass.operators.vessels import invalid_mmsi_report, service_vessel_exclusions
 from nearpass.operators.filters import dedupe_pings
@@ -154,3 +155,10 @@ def test_repeats_ids_and_names_on_irregular_reports(spark, odd):
     rescue = Counter((r.mmsi, r.name) for r in rows if r.mmsi is not None and r.name and ("rescue" in r.name.lower() or "sar" in r.name.lower()))
     found = service_vessel_exclusions(pings).collect()
     assert {(r.mmsi, r.name): r.n_rows for r in found if r.rule == "rescue_sar"} == dict(rescue)
+
+
+def test_tracks_of_an_id_continue_over_batches():
+    """Two made-up vessels take turns under one id; their reports come in two batches."""
+    rows = pd.DataFrame({"epoch_s": range(0, 600, 60), "latitude": [55.0, 56.0] * 5, "longitude": 10.0})
+    tracks = _NearestTracks(1800, 0.02)
+    assert tracks.numbers(rows[:3]) + tracks.numbers(rows[3:]) == [1, 2] * 5
