@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from nearpass.operators.encounter_analytics import encounter_graph_components
+from nearpass.operators.filters import dedupe_pings
 from nearpass.operators.learning import lane_clusters
 from nearpass.sources.positions import read_position_csv
 from nearpass.streaming.track_store import TrackStore
@@ -38,3 +39,13 @@ def test_only_a_missing_table_counts_as_empty(spark, tmp_path):
     (tmp_path / "scores" / "part-0.parquet").write_text("damaged")
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         store._read("scores").count()
+
+
+def test_reports_are_not_grouped_before_they_are_dealt(spark):
+    """Hardly any report repeats, so grouping each task's whole input would hold all of it in memory."""
+    nan = float("nan")
+    rows = [("t", 1, 55.0, nan, None, 3), ("t", 1, 55.0, nan, None, 2), ("t", 1, 0.0, nan, "A", 4), ("t", 1, -0.0, nan, "A", 5), (None, None, None, None, None, 6)]
+    got = dedupe_pings(spark.createDataFrame(rows, "timestamp string, mmsi long, latitude double, sog double, name string, file_id long"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted((r.file_id, r.copies) for r in got.collect()) == [(2, 2), (4, 2), (6, 1)]
