@@ -129,12 +129,8 @@ def area_transitions(positions: DataFrame, areas: DataFrame, chunk_s: int = DEFA
 
 def area_entry_exit(transitions: DataFrame) -> DataFrame:
     """'enter' at an inside report after an outside one (or the first in the period); 'exit' the reverse."""
-    event = F.when(F.col("inside") & ~F.col("prev_inside"), F.lit("enter")).when(
-        ~F.col("inside") & F.col("prev_inside"), F.lit("exit")
-    )
-    return transitions.withColumn("event", event).filter(F.col("event").isNotNull()).select(
-        "area_id", "mmsi", "epoch_s", "ts", "event"
-    )
+    event = F.when(F.col("inside"), F.lit("enter")).otherwise(F.lit("exit"))
+    return transitions.filter(F.col("inside") != F.col("prev_inside")).select("area_id", "mmsi", "epoch_s", "ts", event.alias("event"))
 
 
 def area_dwell_time(transitions: DataFrame, max_gap_s: int = 1800) -> DataFrame:

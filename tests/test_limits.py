@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from nearpass.operators.encounter_analytics import encounter_graph_components
-from nearpass.operators.filters import dedupe_pings
+from nearpass.operators.filters import dedupe_pings, valid_positions
 from nearpass.operators.learning import lane_clusters
 from nearpass.sources.positions import read_position_csv
 from nearpass.streaming.track_store import TrackStore
@@ -49,3 +49,13 @@ def test_reports_are_not_grouped_before_they_are_dealt(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert sorted((r.file_id, r.copies) for r in got.collect()) == [(2, 2), (4, 2), (6, 1)]
+
+
+def test_reports_are_not_sorted_before_they_are_dealt(spark):
+    """Few reports share a second, so sorting each input file before the exchange would only hold it in memory."""
+    rows = [("2025-11-10 00:00:00", 219000001, lat, 14.2, 5.0, None, "Class A", None, " A ") for lat in (55.2, 55.1)]  # made up
+    kind = "timestamp string, mmsi long, latitude double, longitude double, sog double, cog double, type_of_mobile string, navigational_status string, name string"
+    got = valid_positions(spark.createDataFrame(rows, kind))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+    assert [(r.latitude, r.name) for r in got.collect()] == [(55.1, "A")]
