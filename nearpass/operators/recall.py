@@ -65,7 +65,10 @@ def detector_recall(
     # no report further from the meeting can be paired with a planted one
     near = F.abs(F.col("epoch_s") - F.col("t")) <= max(OFFSETS) + 2 * params.bucket_s
     own = voyages.join(meetings.select("mmsi", "t", *scope), ["mmsi", "voyage_no"]).filter(near).select(*scope, *SIDE_COLUMNS)
-    pairs = materialize(proximity_pairs(own.unionByName(planted_reports(meetings).select(*scope, *SIDE_COLUMNS)), params, scope))
+    planted_ones = planted_reports(meetings).select(*scope, *SIDE_COLUMNS)
+    # The voyage's vessel is always A and the planted one B, so neither is dealt out as the other side too. Spark takes
+    # the planted reports for as few as the voyages; without the hint it might broadcast them.
+    pairs = materialize(proximity_pairs(own, params, scope, others=planted_ones.hint("merge")))
     scores = enc.pair_scores(enc.pair_summary(enc.ping_pair_signals(pairs, params, scope), scope))
     case = ["angle_deg", "miss_m"]
     found = scores.groupBy(*case).agg(F.count("*").alias("n_seen"), F.count_if(enc.qualifies(params)).alias("n_qualified"))

@@ -8,8 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from nearpass.operators import recall
 from nearpass.operators.incident_review import incident_aftermath, incident_right_of_way
-from nearpass.operators.proximity import indexed_pings
+from nearpass.operators.proximity import indexed_pings, proximity_pairs
 from nearpass.operators.recall import detector_recall
 
 C = 1_762_000_020
@@ -73,3 +74,21 @@ def test_recall_falls_with_distance(spark):
     assert (got[0, 100].n_seen, got[0, 100].n_qualified) == (1, 0)
     assert (got[90, 5000].n_seen, got[90, 5000].recall) == (0, 0.0)
     assert detector_recall(indexed_pings(clean.limit(0))).count() == 0
+
+
+def test_planted_vessels_are_dealt_out_only_as_the_second_of_a_pair(spark, monkeypatch):
+    """A made-up voyage; its planted vessels are many more rows than it, so they are neither copied nor broadcast."""
+    rows = [(219000001, C + 30 * i, dt.datetime.fromtimestamp(C + 30 * i, UTC), 55.0 + i / 1000, 14.0, 10.0, 0.0, "A") for i in range(80)]
+    clean = spark.createDataFrame(rows, "mmsi long, epoch_s long, ts timestamp, latitude double, longitude double, sog double, cog double, name string")
+    sides = []
+
+    def pairs(indexed, *rest, others):
+        found = proximity_pairs(indexed, *rest, others=others)
+        sides.append((indexed, others, found._jdf.queryExecution().executedPlan().toString()))
+        return found
+
+    monkeypatch.setattr(recall, "proximity_pairs", pairs)
+    detector_recall(indexed_pings(clean), (90,), (0,))
+    [(voyages, planted, plan)] = sides
+    assert {r.mmsi for r in voyages.collect()} == {219000001} and {r.mmsi for r in planted.collect()} == {recall.PLANTED_ID}
+    assert "SortMergeJoin [vessel" in plan
