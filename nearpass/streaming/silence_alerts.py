@@ -44,9 +44,9 @@ class SilenceAlerts(StoredTables):
         if not days:
             return
         self._write(reports, "reports", ["day", "batch_id"])
-        positions = valid_positions(self._on("reports", days).drop("day", "batch_id")).withColumns(
-            {"day": F.to_date("ts"), "_chunk": F.floor(F.col("epoch_s") / DEFAULT_PARAMS.chunk_s)}
-        )
+        positions = valid_positions(self._on("reports", days).drop("day", "batch_id")).select("mmsi", "epoch_s", "ts", "latitude", "longitude", "sog")
+        # stored first: a report's neighbours are looked up in the same rows, which would be worked out twice
+        positions = materialize(positions).withColumns({"day": F.to_date("ts"), "_chunk": F.floor(F.col("epoch_s") / DEFAULT_PARAMS.chunk_s)})
         # stored once for both tables
         positions = materialize(with_neighbours(positions, ["mmsi", "day"], "_chunk", ["epoch_s"], ["epoch_s", "ts"], prev=False, nxt=True))
         silent = self._moving_in_area() & (F.col("next_epoch_s") - F.col("epoch_s") > self.silence_s)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from nearpass.operators.filters import valid_positions
+from nearpass.operators.sequence import with_neighbours
 from nearpass.session import read_table
+from nearpass.streaming import silence_alerts
 from nearpass.streaming.silence_alerts import SilenceAlerts
 
 
@@ -49,3 +51,18 @@ def test_a_late_report_cancels_an_alert(spark, tmp_path):
     assert found() == [(1, "03 23:40", "04 00:50")]
     alerts.handle(reports(("2025-11-04 00:10:00", 1), ("2025-11-04 00:20:00", 1)), 3)
     assert found() == []
+
+
+def test_positions_are_worked_out_once(spark, tmp_path, monkeypatch):
+    """The search for a vessel's next report reads the positions twice, so they are stored before it. The report is made up."""
+    kind = "timestamp string, mmsi long, latitude double, longitude double, sog double, cog double, type_of_mobile string, navigational_status string, name string, file_id long"
+    plans = []
+
+    def neighbours(positions, *rest, **options):
+        plans.append(positions._jdf.queryExecution().executedPlan().toString())
+        return with_neighbours(positions, *rest, **options)
+
+    monkeypatch.setattr(silence_alerts, "with_neighbours", neighbours)
+    report = ("2025-11-03 23:40:00", 219000001, 55.2, 14.2, 8.0, 90.0, "Class A", None, None, 1)
+    SilenceAlerts(spark, str(tmp_path)).handle(spark.createDataFrame([report], kind), 0)
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Scan parquet" not in plans[0]
